@@ -1,0 +1,246 @@
+"""DuckDB statements stating what several jobs return, used to test them.
+
+Each constant is one SQL statement over the tables registered as views under
+their own names.  The statements are written independently of the Spark code
+(DuckDB dialect, 1-based lists, brute-force nearest place) so that a
+comparison catches mistakes in either.
+"""
+
+
+def _measure(x: str) -> str:
+    """SQL reading text `x` as a measure: decimal or special value, else NULL."""
+    bare = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return (f"(CASE WHEN regexp_matches({x}, '(?i)^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)(e[+-]?[0-9]+)?\\s*$') "
+            f"THEN TRY_CAST({bare} AS DOUBLE) "
+            f"WHEN regexp_matches({x}, '(?i)^\\s*[+-]?nan\\s*$') THEN 'nan'::DOUBLE "
+            f"WHEN regexp_matches({x}, '(?i)^\\s*\\+?inf(inity)?\\s*$') THEN 'inf'::DOUBLE "
+            f"WHEN regexp_matches({x}, '(?i)^\\s*-inf(inity)?\\s*$') THEN '-inf'::DOUBLE END)")
+
+
+def _truncated(v: str) -> str:
+    return (f"(CASE WHEN isfinite({v}) AND {v} >= -9223372036854775808.0 AND {v} < 9223372036854775808.0 "
+            f"THEN CAST(trunc({v}) AS BIGINT) END)")
+
+
+_DATE_RE = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+
+
+def _lenient_date(x: str) -> str:
+    m, d, y = (f"CAST(regexp_extract({x}, '{_DATE_RE}', {i}) AS INTEGER)" for i in (1, 2, 3))
+    return (f"(CASE WHEN regexp_matches({x}, '{_DATE_RE}([^0-9]|$)') AND {y} >= 1 "
+            f"THEN CAST(make_date({y}, 1, 1) + to_months({m} - 1) + to_days({d} - 1) AS DATE) END)")
+
+
+def _strict_date(x: str) -> str:
+    m, d = (f"CAST(regexp_extract({x}, '{_DATE_RE}$', {i}) AS INTEGER)" for i in (1, 2))
+    rolled = _lenient_date(x)
+    return (f"(CASE WHEN regexp_matches({x}, '{_DATE_RE}$') AND month({rolled}) = {m} "
+            f"AND day({rolled}) = {d} THEN {rolled} END)")
+
+
+def _fields(line: str) -> str:
+    return (f"(CASE WHEN regexp_matches({line}, '^,+$') THEN []::VARCHAR[] "
+            f"ELSE string_split(regexp_replace({line}, ',+$', ''), ',') END)")
+
+
+def _haversine(lat1, lon1, lat2, lon2) -> str:
+    return (f"round(2 * 6371.0088 * asin(sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+            f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))), 6)")
+
+
+# Fields and typed values of every history line, with the parse outcome.
+_PARSED_HISTORY = f"""
+f AS (SELECT line_no, line, {_fields('line')} AS fields FROM history_lines),
+v AS (SELECT line_no, line, len(fields) AS n, fields[3] AS icdid,
+             {_lenient_date('fields[1]')} AS rundate,
+             {_truncated(_measure('fields[8]'))} AS runtime,
+             {_measure('fields[7]')} AS current_used, {_measure('fields[15]')} AS deltat,
+             {_measure('fields[17]')} AS kw_dt_seer_by_dd_sqft,
+             {_measure('fields[4]')} AS lat, {_measure('fields[5]')} AS lon
+      FROM f),
+p AS (SELECT *, CASE WHEN n < 17 THEN 'short_record'
+                     WHEN runtime IS NULL OR current_used IS NULL OR deltat IS NULL
+                          OR kw_dt_seer_by_dd_sqft IS NULL OR lat IS NULL OR lon IS NULL THEN 'bad_number'
+                END AS reason
+      FROM v)"""
+
+SPLIT_FIELDS_SQL = f"SELECT line_no, {_fields('line')} AS fields FROM history_lines"
+
+FIELD_COUNT_GUARD_SQL = f"""
+SELECT line_no, CAST(len({_fields('line')}) AS INTEGER) AS n_fields, len({_fields('line')}) >= 17 AS accepted
+FROM history_lines"""
+
+FIELD_COUNT_PROFILE_SQL = f"""
+SELECT CAST(len({_fields('line')}) AS INTEGER) AS n_fields, count(*) AS n_lines FROM history_lines GROUP BY 1"""
+
+LENIENT_DATES_SQL = f"""
+WITH d AS (SELECT line_no, {_fields('line')}[1] AS date_text FROM history_lines)
+SELECT line_no, date_text, {_lenient_date('date_text')} AS rundate FROM d"""
+
+STRICT_DATES_SQL = f"""
+WITH d AS (SELECT line_no, {_fields('line')}[1] AS date_text FROM history_lines)
+SELECT line_no, date_text, {_strict_date('date_text')} AS rundate FROM d"""
+
+FORMATTED_DATES_SQL = f"""
+WITH d AS (SELECT line_no, {_lenient_date(_fields('line') + '[1]')} AS rundate FROM history_lines)
+SELECT line_no, rundate, strftime(rundate, '%m/%d/%Y') AS formatted FROM d WHERE rundate IS NOT NULL"""
+
+DATE_PARTS_SQL = f"""
+WITH d AS (SELECT line_no, {_lenient_date(_fields('line') + '[1]')} AS rundate FROM history_lines)
+SELECT line_no, CAST(year(rundate) AS INTEGER) AS year, CAST(month(rundate) AS INTEGER) AS month,
+       CAST(day(rundate) AS INTEGER) AS day, rundate AS rebuilt
+FROM d WHERE rundate IS NOT NULL"""
+
+CURRENT_USED_VALUES_SQL = f"""
+WITH f AS (SELECT line_no, {_fields('line')} AS fields FROM history_lines)
+SELECT line_no, fields[7] AS text, {_measure('fields[7]')} AS value FROM f WHERE len(fields) >= 7"""
+
+RUNTIME_VALUES_SQL = f"""
+WITH f AS (SELECT line_no, {_fields('line')} AS fields FROM history_lines)
+SELECT line_no, fields[8] AS text, {_truncated(_measure('fields[8]'))} AS runtime FROM f WHERE len(fields) >= 8"""
+
+ENUMERATED_FIELDS_SQL = f"""
+WITH f AS (SELECT line_no, {_fields('line')} AS fields FROM history_lines)
+SELECT line_no, CAST(generate_subscripts(fields, 1) - 1 AS INTEGER) AS pos, unnest(fields) AS field
+FROM f WHERE len(fields) >= 17"""
+
+PARSED_READINGS_SQL = f"""
+WITH {_PARSED_HISTORY}
+SELECT line_no, rundate, icdid, runtime, current_used, deltat, kw_dt_seer_by_dd_sqft, lat, lon
+FROM p WHERE reason IS NULL"""
+
+READING_REJECTS_SQL = f"""
+WITH {_PARSED_HISTORY}
+SELECT line_no, line, reason FROM p WHERE reason IS NOT NULL"""
+
+LINE_OUTCOME_COUNTS_SQL = f"""
+WITH {_PARSED_HISTORY},
+o AS (SELECT * FROM (VALUES ('accepted'), ('short_record'), ('bad_number')) t(outcome))
+SELECT o.outcome, CAST(count(p.line_no) AS BIGINT) AS n_lines
+FROM o LEFT JOIN p ON coalesce(p.reason, 'accepted') = o.outcome GROUP BY o.outcome"""
+
+# Every place in range of every distinct accepted coordinate, brute force.
+_CANDIDATES = f"""
+pts AS (SELECT DISTINCT lat, lon FROM p WHERE reason IS NULL AND isfinite(lat) AND isfinite(lon)),
+c AS (SELECT pts.lat, pts.lon, pl.place_id, pl.formatted_address,
+             {_haversine('pts.lat', 'pts.lon', 'pl.lat', 'pl.lon')} AS distance_km
+      FROM pts, places pl),
+r AS (SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY distance_km, place_id) AS rank
+      FROM c WHERE distance_km <= 25)"""
+
+GEOCODE_CANDIDATES_SQL = f"""
+WITH {_PARSED_HISTORY}, {_CANDIDATES}
+SELECT lat, lon, CAST(rank AS INTEGER) AS rank, place_id, formatted_address, distance_km FROM r"""
+
+NEAREST_PLACES_SQL = f"""
+WITH {_PARSED_HISTORY}, {_CANDIDATES}
+SELECT p.line_no, p.lat, p.lon, r.place_id, r.formatted_address AS state
+FROM p LEFT JOIN r ON p.lat = r.lat AND p.lon = r.lon AND r.rank = 1
+WHERE p.reason IS NULL"""
+
+# Topic records parsed the same way, with the key check of the ingest.
+_PARSED_TOPIC = f"""
+rec AS (SELECT DISTINCT partition, "offset", value FROM topic_messages WHERE topic = 'hvac-raw'),
+f AS (SELECT partition, "offset", value, {_fields("coalesce(value, '')")} AS fields FROM rec),
+v AS (SELECT partition, "offset", value, len(fields) AS n, fields[3] AS icdid,
+             {_lenient_date('fields[1]')} AS rundate,
+             {_truncated(_measure('fields[8]'))} AS runtime,
+             {_measure('fields[7]')} AS current_used, {_measure('fields[15]')} AS deltat,
+             {_measure('fields[17]')} AS kw_dt_seer_by_dd_sqft,
+             {_measure('fields[4]')} AS lat, {_measure('fields[5]')} AS lon
+      FROM f),
+p AS (SELECT *, CASE WHEN n < 17 THEN 'short_record'
+                     WHEN runtime IS NULL OR current_used IS NULL OR deltat IS NULL
+                          OR kw_dt_seer_by_dd_sqft IS NULL OR lat IS NULL OR lon IS NULL THEN 'bad_number'
+                     WHEN icdid = '' OR rundate IS NULL THEN 'missing_key'
+                END AS reason
+      FROM v),
+newest AS (SELECT * FROM p WHERE reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY icdid, rundate ORDER BY partition DESC, "offset" DESC) = 1)"""
+
+INGEST_OUTCOME_COUNTS_SQL = f"""
+WITH {_PARSED_TOPIC},
+o AS (SELECT * FROM (VALUES ('accepted'), ('short_record'), ('bad_number'), ('missing_key')) t(outcome))
+SELECT o.outcome, CAST(count(p."offset") AS BIGINT) AS n_records
+FROM o LEFT JOIN p ON coalesce(p.reason, 'accepted') = o.outcome GROUP BY o.outcome"""
+
+_LOCATED_NEWEST = f"""
+located AS (
+  SELECT n.*, (SELECT pl.formatted_address FROM places pl
+               WHERE isfinite(n.lat) AND isfinite(n.lon)
+                 AND {_haversine('n.lat', 'n.lon', 'pl.lat', 'pl.lon')} <= 25
+               ORDER BY {_haversine('n.lat', 'n.lon', 'pl.lat', 'pl.lon')}, pl.place_id LIMIT 1) AS state
+  FROM newest n)"""
+
+LATEST_READINGS_SQL = f"""
+WITH {_PARSED_TOPIC}, {_LOCATED_NEWEST}
+SELECT icdid, rundate, runtime, current_used, deltat, kw_dt_seer_by_dd_sqft, state,
+       partition AS src_partition, "offset" AS src_offset
+FROM located"""
+
+
+def _merged(state: str) -> str:
+    return f"""
+batch AS (SELECT icdid, rundate, runtime, current_used, deltat, kw_dt_seer_by_dd_sqft, {state} AS state,
+                 partition AS src_partition, "offset" AS src_offset, 1 AS from_batch FROM located),
+both_rows AS (SELECT *, 0 AS from_batch FROM stored_readings UNION ALL SELECT * FROM batch)
+SELECT icdid, rundate, runtime, current_used, deltat, kw_dt_seer_by_dd_sqft, state, src_partition, src_offset
+FROM both_rows
+QUALIFY row_number() OVER (PARTITION BY icdid, rundate
+                           ORDER BY src_partition DESC, src_offset DESC, from_batch DESC) = 1"""
+
+
+INGESTED_TABLE_SQL = f"WITH {_PARSED_TOPIC}, {_LOCATED_NEWEST}, {_merged('state')}"
+
+UPSERTED_TABLE_SQL = f"WITH {_PARSED_TOPIC}, located AS (SELECT * FROM newest), {_merged('CAST(NULL AS VARCHAR)')}"
+
+BACKFILLED_TABLE_SQL = f"""
+WITH {_PARSED_HISTORY},
+k AS (SELECT *, CASE WHEN reason IS NULL AND (icdid = '' OR rundate IS NULL) THEN 'missing_key' ELSE reason END AS r2
+      FROM p),
+newest AS (SELECT * FROM k WHERE r2 IS NULL
+           QUALIFY row_number() OVER (PARTITION BY icdid, rundate ORDER BY line_no DESC) = 1),
+{_LOCATED_NEWEST}
+SELECT icdid, rundate, runtime, current_used, deltat, kw_dt_seer_by_dd_sqft, state, line_no FROM located"""
+
+MESSAGE_PAYLOAD_SQL = "SELECT value AS line, partition, \"offset\" FROM topic_messages WHERE topic = 'hvac-raw'"
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp FROM topic_messages"""
+
+RECORD_EPOCHS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_messages),
+e AS (SELECT *, CAST(floor(epoch_us(timestamp) / 1000) AS BIGINT) AS epoch_ms,
+             CAST(floor(epoch_us(timestamp) / 1000000) AS BIGINT) AS epoch_s FROM r)
+SELECT topic, partition, "offset", epoch_ms, epoch_s,
+       make_timestamp(epoch_ms * 1000) AS ts_from_ms, make_timestamp(epoch_s * 1000000) AS ts_from_s
+FROM e"""
+
+TOPIC_SOURCE_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp FROM topic_messages WHERE topic = 'hvac-raw'"""
+
+DEVICE_READINGS_SQL = "SELECT * FROM stored_readings WHERE icdid = '0000000042'"
+
+STORED_READINGS_SQL = "SELECT * FROM stored_readings"
+
+_SELECTED_FILES = r"""
+s AS (SELECT * FROM device_file_lines
+      WHERE regexp_matches(path, '^/landing/split/2014-05-01/[^/]+/part[^/]*\.csv$'))"""
+
+PART_FILE_SIZES_SQL = f"""
+WITH {_SELECTED_FILES}
+SELECT path, regexp_extract(path, '^/landing/split/2014-05-01/([^/]+)/', 1) AS device_dir,
+       CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS length
+FROM s GROUP BY path"""
+
+PART_FILE_LINES_SQL = f"WITH {_SELECTED_FILES} SELECT path, line_no, line FROM s"
+
+TOPIC_PUBLISH_SQL = "SELECT CAST(NULL AS VARCHAR) AS key, line AS value FROM history_lines"
+
+TOPIC_PUBLISH_KEYED_SQL = f"SELECT {_fields('line')}[3] AS key, line AS value FROM history_lines"
+
+REPLAYED_MESSAGES_SQL = f"""
+WITH {_SELECTED_FILES}
+SELECT regexp_replace(regexp_extract(path, '^/landing/split/2014-05-01/([^/]+)/', 1), '^device=', '') AS key,
+       line AS value
+FROM s"""
