@@ -55,7 +55,11 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
         any_null = any_null | F.col(c).isNull()
     reason = (F.when(F.col("_n_fields") < S.MIN_FIELDS, F.lit(S.SHORT_RECORD))
                .when(any_null, F.lit(S.BAD_NUMBER)))
-    return typed.withColumn("reason", reason).drop("_n_fields")
+    out = [c for c in typed.columns if c != "_n_fields"]
+    # The one-row generator keeps the optimizer from copying the parse into
+    # filters on `reason` below it, so every line is parsed exactly once.
+    row = F.struct(*[F.col(c) for c in out], reason.alias("reason"))
+    return typed.select(F.inline(F.array(row)))
 
 
 def with_key_check(parsed: DataFrame) -> DataFrame:
