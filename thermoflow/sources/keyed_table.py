@@ -101,9 +101,16 @@ class KeyedTable:
     def _write_version(self, rows: DataFrame, base: dict, tag: str | None) -> dict:
         version = base["version"] + 1
         folder = f"data/v={version:08d}-{uuid.uuid4().hex[:8]}"
+        # Range partitioning keeps each partition in few files, sorted by key,
+        # so lookups by key skip row groups by their statistics.
         (rows.select(*[f.name for f in self.schema.fields], self.partition.alias(_PART))
+             .repartitionByRange(_PART, *self.keys)
              .sortWithinPartitions(_PART, *self.keys)
-             .write.mode("errorifexists").partitionBy(_PART).parquet(f"{self.root}/{folder}"))
+             .write.mode("errorifexists")
+             # A version folder is invisible until its manifest is published, so
+             # committing files as tasks finish (committer v2) is safe here.
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+             .partitionBy(_PART).parquet(f"{self.root}/{folder}"))
         fs, path = _jvm_fs(self.spark, f"{self.root}/{folder}")
         written = {}
         if fs.exists(path):
