@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.upsert import merge_keyed
@@ -140,18 +141,23 @@ class KeyedTable:
         base = self.manifest()
         if tag is not None and tag in base.get("tags", []):
             return False
-        batch = batch.select(*[f.name for f in self.schema.fields])
-        # Partition values of one batch are few (reading dates), so listing them is cheap.
-        touched = [r[0] for r in batch.select(self.partition.alias(_PART)).distinct().collect()]
-        if not touched:
+        # The batch feeds three jobs (its partition list, the range sample and
+        # the write); keep it rather than recompute its lineage each time.
+        batch = batch.select(*[f.name for f in self.schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Partition values of one batch are few (reading dates), so listing them is cheap.
+            touched = [r[0] for r in batch.select(self.partition.alias(_PART)).distinct().collect()]
+            if not touched:
+                return True
+            current = self._read_dirs([f"{self.root}/{base['partitions'][p]}"
+                                       for p in touched if p in base["partitions"]])
+            merged = merge_keyed(current, batch, self.keys, self.order, batch_wins=batch_wins)
+            manifest, written = self._write_version(merged, base, tag)
+            manifest["partitions"].update(written)
+            self._publish(manifest)
             return True
-        current = self._read_dirs([f"{self.root}/{base['partitions'][p]}"
-                                   for p in touched if p in base["partitions"]])
-        merged = merge_keyed(current, batch, self.keys, self.order, batch_wins=batch_wins)
-        manifest, written = self._write_version(merged, base, tag)
-        manifest["partitions"].update(written)
-        self._publish(manifest)
-        return True
+        finally:
+            batch.unpersist()
 
 
 def upsert_to_connector(batch: DataFrame, fmt: str, options: dict) -> None:
