@@ -2,7 +2,7 @@
 
 import pytest
 
-from thermoflow.plans import jobs
+from thermoflow.plans import jobs, streams
 from thermoflow.plans import reference_sql as R
 
 from .conftest import assert_same_rows, duck
@@ -37,6 +37,10 @@ CASES = [
     (jobs.line_scan, R.PART_FILE_LINES_SQL),
     (jobs.topic_publish, R.TOPIC_PUBLISH_SQL),
     (jobs.topic_publish_keyed, R.TOPIC_PUBLISH_KEYED_SQL),
+    (streams.micro_batch_stream, R.STREAM_READINGS_SQL),
+    (streams.stream_upsert, R.UPSERTED_TABLE_SQL),
+    (streams.ingest_readings_stream, R.INGESTED_TABLE_SQL),
+    (streams.topic_source, R.TOPIC_SOURCE_SQL),
 ]
 
 

@@ -81,8 +81,9 @@ def test_parse_stream_restart_neither_loses_nor_repeats(spark):
     run_to_end(parse_stream(stream_records(spark, topic, max_per_trigger=1), f"{work}/out", f"{work}/rej",
                             f"{work}/cp", ONCE))
     out = spark.read.parquet(f"{work}/out")
-    assert out.count() == 5 and out.select("offset").distinct().count() == 5
-    assert spark.read.parquet(f"{work}/rej").count() == 3
+    # The reading without a date stays: only the upsert needs a key.
+    assert out.count() == 6 and out.select("offset").distinct().count() == 6
+    assert sorted(r.reason for r in spark.read.parquet(f"{work}/rej").collect()) == ["bad_number", "short_record"]
 
 
 def test_replay_restart_publishes_each_line_once_in_file_order(spark):

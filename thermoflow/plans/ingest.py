@@ -25,10 +25,15 @@ STORED_COLUMNS = [f.name for f in S.STORED_READINGS.fields]
 INGEST_OUTCOMES = ["accepted", S.SHORT_RECORD, S.BAD_NUMBER, S.MISSING_KEY]
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Topic records `(partition, offset, value, ...)` parsed, with `reason` NULL when accepted."""
+def parse_records(records: DataFrame, check_key: bool = True) -> DataFrame:
+    """Topic records `(partition, offset, value, ...)` parsed, with `reason` NULL when accepted.
+
+    With `check_key` a reading without a device id or date is a `missing_key`
+    reject, as the upsert needs; without it such readings stay accepted.
+    """
     staged = records.select("partition", "offset", "value")
-    return with_key_check(parse_lines(staged, line_col="value"))
+    parsed = parse_lines(staged, line_col="value")
+    return with_key_check(parsed) if check_key else parsed
 
 
 def readings_of(parsed: DataFrame) -> DataFrame:

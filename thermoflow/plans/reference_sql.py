@@ -216,6 +216,20 @@ SELECT topic, partition, "offset", epoch_ms, epoch_s,
        make_timestamp(epoch_ms * 1000) AS ts_from_ms, make_timestamp(epoch_s * 1000000) AS ts_from_s
 FROM e"""
 
+# Typed readings of every delivery of a telemetry record, without the key check.
+STREAM_READINGS_SQL = f"""
+WITH rec AS (SELECT partition, "offset", value FROM topic_messages WHERE topic = 'hvac-raw'),
+f AS (SELECT partition, "offset", {_fields("coalesce(value, '')")} AS fields FROM rec),
+v AS (SELECT partition, "offset", len(fields) AS n, {_lenient_date('fields[1]')} AS rundate, fields[3] AS icdid,
+             {_truncated(_measure('fields[8]'))} AS runtime,
+             {_measure('fields[7]')} AS current_used, {_measure('fields[15]')} AS deltat,
+             {_measure('fields[17]')} AS kw_dt_seer_by_dd_sqft,
+             {_measure('fields[4]')} AS lat, {_measure('fields[5]')} AS lon
+      FROM f)
+SELECT partition, "offset", rundate, icdid, runtime, current_used, deltat, kw_dt_seer_by_dd_sqft, lat, lon
+FROM v WHERE n >= 17 AND runtime IS NOT NULL AND current_used IS NOT NULL AND deltat IS NOT NULL
+  AND kw_dt_seer_by_dd_sqft IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL"""
+
 TOPIC_SOURCE_SQL = """
 SELECT key, value, topic, partition, "offset", timestamp FROM topic_messages WHERE topic = 'hvac-raw'"""
 

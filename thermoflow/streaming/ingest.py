@@ -48,10 +48,11 @@ def parse_stream(records: DataFrame, out: str, rejects_out: str, checkpoint: str
     """Append typed readings of a record stream to `out` and its rejects to `rejects_out`.
 
     Two queries over the same source, each with its own checkpoint and file
-    sink; stateless, so nothing but offsets is kept between batches.
+    sink; stateless, so nothing but offsets is kept between batches.  Readings
+    without a device id or date are kept: only the upsert needs a key.
     """
     checkpoint = _require(checkpoint)
-    parsed = parse_records(records)
+    parsed = parse_records(records, check_key=False)
     readings = readings_of(parsed).select("partition", "offset", "rundate", "icdid", "runtime", "current_used",
                                           "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon")
     q1 = trigger.apply(readings.writeStream.format("parquet").outputMode("append")
