@@ -66,7 +66,7 @@ def stream_preview(spark: SparkSession, data_dir: str, n: int = 10, trigger: Tri
     work = fresh_dir(spark, "preview")
     records = stream_records(spark, topic_of_table(data_dir))
     run_to_end([preview_stream(records, f"{work}/preview", f"{work}/checkpoint", n, trigger, show=False)])
-    return spark.read.parquet(f"{work}/preview")
+    return spark.read.parquet(f"{work}/preview").select("batch_id", "partition", "offset", "key", "value")
 
 
 def history_to_table(spark: SparkSession, data_dir: str, day: str = DAY, max_km: float = MAX_KM,
