@@ -3,7 +3,7 @@
 import pytest
 
 from thermoflow.plans import jobs, streams
-from thermoflow.plans import reference_sql as R
+from thermoflow.plans import duckdb_statements as R
 
 from .conftest import assert_same_rows, duck
 
