@@ -24,6 +24,7 @@ CASES = [
     (jobs.history_geocode_candidates, R.GEOCODE_CANDIDATES_SQL),
     (jobs.locate_history_readings, R.NEAREST_PLACES_SQL),
     (jobs.ingest_outcome_counts, R.INGEST_OUTCOME_COUNTS_SQL),
+    (jobs.rejects_by_day_and_reason, R.REJECTS_BY_DAY_SQL),
     (jobs.latest_reading_per_device_day, R.LATEST_READINGS_SQL),
     (jobs.ingest_readings, R.INGESTED_TABLE_SQL),
     (jobs.keyed_upsert, R.UPSERTED_TABLE_SQL),

@@ -164,6 +164,11 @@ o AS (SELECT * FROM (VALUES ('accepted'), ('short_record'), ('bad_number'), ('mi
 SELECT o.outcome, CAST(count(p."offset") AS BIGINT) AS n_records
 FROM o LEFT JOIN p ON coalesce(p.reason, 'accepted') = o.outcome GROUP BY o.outcome"""
 
+REJECTS_BY_DAY_SQL = f"""
+WITH {_PARSED_TOPIC}
+SELECT {_fields("coalesce(value, '')")}[1] AS day_text, reason, count(*) AS n_records
+FROM p WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
 _LOCATED_NEWEST = f"""
 located AS (
   SELECT n.*, (SELECT pl.formatted_address FROM places pl

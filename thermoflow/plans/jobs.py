@@ -205,6 +205,19 @@ def ingest_outcome_counts(spark, data_dir):
     return outcome_counts(parsed, INGEST_OUTCOMES, "n_records")
 
 
+def rejects_by_day_and_reason(spark, data_dir):
+    """Rejected telemetry records per date text and reason, to spot days whose feed is broken.
+
+    Records are counted once per (partition, offset); the date text is the
+    first field as written (NULL when the line has no fields).
+    """
+    parsed = parse_records(dedupe_records(telemetry_records(spark, data_dir)))
+    rejected = parsed.where(F.col("reason").isNotNull())
+    day_text = field(split_fields(F.coalesce(F.col("value"), F.lit(""))), S.FIELD_RUN_DATE)
+    return (rejected.select(day_text.alias("day_text"), "reason")
+            .groupBy("day_text", "reason").agg(F.count(F.lit(1)).alias("n_records")))
+
+
 def latest_reading_per_device_day(spark, data_dir, max_km: float = MAX_KM):
     readings = readings_of(parse_records(telemetry_records(spark, data_dir)))
     return locate_batch(readings, place_index(spark, data_dir, max_km))
