@@ -70,7 +70,7 @@ def stream_preview(spark: SparkSession, data_dir: str, n: int = 10, trigger: Tri
 
 
 def history_to_table(spark: SparkSession, data_dir: str, day: str = DAY, max_km: float = MAX_KM,
-                     files_per_trigger: int = 64) -> DataFrame:
+                     files_per_trigger: int = 200) -> DataFrame:
     """Split one history day by device, replay the files to a topic, ingest them into the table.
 
     Each stage has its own output and checkpoint, so any stage can be rerun
