@@ -17,6 +17,8 @@ from .common import words
 
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
+#: Texts with at least this score count as toxic.
+THRESHOLD = 0.3
 #: Length of the word beginnings and endings (negative) that are read beside whole words.
 PARTS = (3, 4, 5, 6, -4)
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -277,7 +279,7 @@ def trained(spark: SparkSession, data_dir: str) -> Scorer:
     return train(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score of every document, and whether it counts as toxic."""
     scored = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), toxicity(trained(spark, data_dir), F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
