@@ -59,7 +59,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     dealt = lines.select("line", "id", "text_hash", "at").repartitionByRange("line", "id", "text_hash").sortWithinPartitions("line", "id", "text_hash", "at")
     runs = dealt.mapInArrow(_document_counts(min_docs), "line binary, docs long, id long, text_hash long, at int")
     first = F.min(F.struct("id", "text_hash", "at")).alias("first")
-    common = runs.groupBy("line").agg(F.sum("docs").alias("docs"), first).where(F.col("docs") >= min_docs).select("line", "first")
+    common = stored(runs.groupBy("line").agg(F.sum("docs").alias("docs"), first).where(F.col("docs") >= min_docs).select("line", "first"), "common-lines")
     dropped = lines.join(common, "line")
     if keep_first:
         dropped = dropped.where(~F.struct("id", "text_hash", "at").eqNullSafe(F.col("first")))
