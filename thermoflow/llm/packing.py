@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from thermoflow.session import read_table
 
 from .common import running_offsets, stored
-from .tokens import WordEncoder, default_tokenizer
+from .tokens import default_tokenizer, encoder
 
 _CLASSES = 256
 
@@ -111,11 +111,10 @@ def packed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", leng
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zlib
 
-        encoder, part, ranks = WordEncoder(tokenizer), TaskContext.get().partitionId(), np.zeros(classes + 1, np.int64)
+        part, ranks = TaskContext.get().partitionId(), np.zeros(classes + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoder.encode(text, end)
+            for doc, ids in enumerate(encoder(tokenizer).encode(batch.column(1), end)):
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
                     kind = -(-len(piece) // unit)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from thermoflow.session import fresh_dir, read_table
 
 from .common import running_offsets, stored
-from .tokens import WordEncoder, default_tokenizer
+from .tokens import default_tokenizer, encoder
 
 #: For each control byte, the bytes that its four values take (two bits each: 0 for one byte, 3 for four).
 _SIZES = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], np.uint8)
@@ -48,9 +48,8 @@ def write_token_file(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
     tokenizer = tokenizer or default_tokenizer()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
         for batch in batches:
-            ids = [encoder.encode(text, end) for text in batch.column(1).to_pylist()]
+            ids = list(encoder(tokenizer).encode(batch.column(1), end))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in map(_narrow, ids)], pa.binary()), pa.array([len(x) for x in ids], pa.int64())], ["id", "ids", "n"])
 
     encoded = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).mapInArrow(encode, "id long, ids binary, n long"), "ids")

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from .common import words
-
-_REMEMBERED = 2_000_000
+_STEMS_KEPT = 1_500_000
+_CHARS_AT_ONCE = 1 << 24
+#: ASCII punctuation without the apostrophe, which tokenizers may join with letters.
+_ENDINGS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: Any letter but the one whose lower case ends with a mark.
+_LETTER_LAST = r"[^\PLİ]$"
 
 
 def default_tokenizer() -> str:
@@ -16,33 +25,77 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache(maxsize=2)
+def encoder(path: str) -> WordEncoder:
+    """The encoder for a tokenizer file; tasks that follow each other in one process share what it remembers."""
+    return WordEncoder(path)
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has seen.
+    """Encodes texts by their distinct words, each split into a stem and the punctuation after it.
 
-    Right for tokenizers that drop white space and never join characters across it:
-    the ids of a text are then those of its words in turn. Works within a task; the
-    memory of words starts anew when it is full.
+    Right for tokenizers that drop white space, never join characters across it, and split letters from
+    the punctuation after them: the ids of a text are then those of its parts in turn. The ids of
+    stems are remembered; the memory is bounded and starts anew when full.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[bytes, list[int]] = {}
-
-    def encode(self, text: str | None, end: int) -> np.ndarray:
-        """The ids of the whole text, then `end`, as unsigned 32-bit numbers."""
-        found = words(text)
-        known = self._ids
-        new = [w for w in set(found) if w not in known]
-        if new:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                new = list(set(found))
-            for word, code in zip(new, self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-                known[word] = code.ids
-        ids: list[int] = []
-        for word in found:
-            ids += known[word]
-        ids.append(end)
-        return np.array(ids, "<u4")
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        normalizer = self._tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
+        """For each whole text its ids, then `end`, as unsigned 32-bit numbers."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(texts):
+            limit = (sizes[at - 1] if at else 0) + _CHARS_AT_ONCE
+            after = max(at + 1, int(np.searchsorted(sizes, limit)))
+            yield from self._encoded(texts[at:after], end)
+            at = after
+
+    def _encoded(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
+        distinct = split.flatten().dictionary_encode()
+        parts = pa.chunked_array(self._parts(distinct.dictionary)).dictionary_encode().combine_chunks()
+        ids = self._ids(parts.dictionary.to_pylist())
+        of_word = parts.indices.to_numpy().reshape(2, -1).T.reshape(-1)
+        table, size = _joined(np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int32, len(ids)) // 4, of_word)
+        found, size = _joined(table, size.reshape(-1, 2).sum(axis=1, dtype=np.int32), distinct.indices.to_numpy())
+        ends = np.cumsum(size)
+        at = 0
+        for last in np.concatenate(([0], ends))[np.cumsum(pc.list_value_length(split).to_numpy())]:
+            yield np.append(found[at:last], np.uint32(end))
+            at = last
+
+    def _parts(self, distinct: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word up to its last letter and the punctuation after it; other words whole."""
+        stem = pc.ascii_rtrim(distinct, _ENDINGS)
+        special = reduce(pc.or_, (pc.match_substring(distinct, s) for s in self._special), pa.array(np.zeros(len(distinct), bool)))
+        splits = pc.and_not(pc.match_substring_regex(stem, _LETTER_LAST), special)
+        ending = pc.extract_regex(distinct, f"(?P<ending>[{re.escape(_ENDINGS)}]*)$").field("ending")
+        stem = pc.if_else(splits, stem, distinct)
+        if self._lowers:
+            stem = pc.if_else(special, stem, pc.ascii_lower(stem))
+        return stem, pc.if_else(splits, ending, "")
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        if len(self._known) > _STEMS_KEPT:
+            self._known.clear()
+        known = self._known
+        new = [p for p in parts if p not in known]
+        for part, code in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = code.ids
+            known[part] = struct.pack(f"<{len(ids)}I", *ids)
+        return [known[p] for p in parts]
+
+
+def _joined(values: np.ndarray, size: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of `values`, which lie there one after another with sizes `size`, in the order of `index`; and their sizes."""
+    each = size[index]
+    shift = np.repeat(((np.cumsum(size) - size)[index] - (np.cumsum(each) - each)).astype(np.int32), each)
+    return values[shift + np.arange(len(shift), dtype=np.int32)], each
