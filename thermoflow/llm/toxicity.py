@@ -36,15 +36,9 @@ class Evidence:
     """How much more often words and word parts occur in toxic documents than in others."""
 
     def __init__(self, texts: Iterable[list[bytes]], labels: Iterable[int]):
-        seen, known = (Counter(), Counter()), {}
-        total = [0, 0]
+        seen, total = (Counter(), Counter()), [0, 0]
         for text, label in zip(texts, labels):
-            found = set()
-            for word in set(text):
-                if word not in known:
-                    known[word] = units(word)
-                found.update(known[word])
-            seen[label].update(found)
+            seen[label].update({u for word in set(text) for u in units(word)})
             total[label] += 1
         usual = np.log((total[1] + 1) / (total[0] + 1))
         self.weight = {u: w for u in seen[1].keys() | seen[0].keys()
@@ -210,34 +204,27 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     all scores are the share of toxic rows.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(text_col, F.col(label_col).cast("int"), F.xxhash64(order_col).alias("_order"))
-    rows = [r for label in (0, 1) for r in usable.where(F.col(label_col) == label).orderBy("_order", text_col).limit(max_per_label).collect()]
-    texts, labels = [words(r[0]) for r in rows], np.array([r[1] for r in rows], int)
-    evidence, network = Evidence(texts, labels), Network(1 + len(PARTS))
+    rows = [tuple(r)[:2] for label in (0, 1) for r in usable.where(F.col(label_col) == label).orderBy("_order", text_col).limit(max_per_label).collect()]
+    texts, labels = [r[0] for r in rows], np.array([r[1] for r in rows], int)
+    evidence, network = Evidence(map(words, texts), labels), Network(1 + len(PARTS))
     if len(set(labels)) < 2 or min(np.bincount(labels)) < 2:
         share = (labels.sum() + 0.01) / (len(labels) + 1)
         return Scorer(evidence, _lighter(network), 0.0, float(np.log(share / (1 - share))))
     half = np.zeros(len(labels), int)
     for label in (0, 1):
         half[np.flatnonzero(labels == label)[::2]] = 1
-    seen: list[np.ndarray] = [None] * len(labels)
-    for side in (0, 1):
-        other = Evidence([t for t, h in zip(texts, half) if h != side], labels[half != side])
-        for i in np.flatnonzero(half == side):
-            seen[i] = other.of(texts[i])
-    draw = np.random.default_rng(7)
-    all_rows, starts, first = _windows(seen)
-    strength = np.concatenate(([0], np.cumsum(np.maximum(all_rows, 0).sum(axis=1))))
-    strength = strength[starts + WINDOW] - strength[starts]
-    picked, y = [], []
-    for i, (a, b) in enumerate(zip(first, [*first[1:], len(starts)])):
-        best = a + np.argsort(-strength[a:b])[:2]
-        chosen = set(best.tolist()) | (set() if labels[i] else {int(draw.integers(a, b))})
-        picked += chosen
-        y += [labels[i]] * len(chosen)
-    network.fit(all_rows[starts[picked][:, None] + np.arange(WINDOW)], np.array(y, float))
+    halves = [Evidence((words(t) for t, h in zip(texts, half) if h != side), labels[half != side]) for side in (0, 1)]
+    draw, picked, y = np.random.default_rng(7), [], []
+    for text, label, side in zip(texts, labels, half):
+        seen, starts, _ = _windows([halves[side].of(words(text))])
+        strength = np.concatenate(([0], np.cumsum(np.maximum(seen, 0).sum(axis=1))))
+        chosen = set(np.argsort(strength[starts] - strength[starts + WINDOW])[:2].tolist()) | (set() if label else {int(draw.integers(len(starts)))})
+        picked += [seen[s:s + WINDOW] for s in starts[list(chosen)]]
+        y += [label] * len(chosen)
+    network.fit(np.array(picked), np.array(y, float))
     network = _lighter(network)
-    slope, shift = _calibrated(_highest(network, seen), labels, labelled=float(usable.agg(F.avg(label_col)).first()[0]))
-    return Scorer(evidence, network, slope, shift)
+    highest = np.array([_highest(network, [halves[side].of(words(text))])[0] for text, side in zip(texts, half)])
+    return Scorer(evidence, network, *_calibrated(highest, labels, labelled=float(usable.agg(F.avg(label_col)).first()[0])))
 
 
 def _lighter(network: Network) -> Network:
