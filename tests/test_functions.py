@@ -35,6 +35,13 @@ def test_parse_date_lenient(spark):
         None, None, None, None, None, None, d(2014, 1, 15)]
 
 
+def test_parse_date_reads_the_whole_range(spark):
+    texts = ["1/1/0001", "10/1/9999", "12/31/9999", "12/32/9999", "1/1/0000", "13/1/0000"]
+    d = datetime.date
+    assert one_column(spark, texts, parse_date) == [d(1, 1, 1), d(9999, 10, 1), d(9999, 12, 31), None, None, d(1, 1, 1)]
+    assert one_column(spark, texts, parse_date_strict) == [d(1, 1, 1), d(9999, 10, 1), d(9999, 12, 31), None, None, None]
+
+
 def test_parse_date_strict(spark):
     texts = ["5/1/2014", "05/01/2014", "2/30/2014", "13/1/2014", "5/1/2014 0:00", "5/1/14", "",
              "2/29/2016", "2/29/2015"]

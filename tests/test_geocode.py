@@ -71,4 +71,4 @@ def test_plan_has_no_nested_loop(spark):
     df = spark.range(10).select(F.col("id"), (F.col("id") / 10.0).alias("lat"), (F.col("id") / 7.0).alias("lon"))
     plan = index.nearest(df, ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
-    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan

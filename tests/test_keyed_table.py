@@ -1,7 +1,6 @@
 """Keyed upsert laws on a versioned keyed table."""
 
 import datetime
-import uuid
 
 from thermoflow import schemas as S
 from thermoflow.operators.upsert import merge_keyed
@@ -65,7 +64,9 @@ def test_tagged_batch_applies_once_and_versions_stay_readable(spark):
     t = new_table(spark)
     assert t.upsert(rows(spark, BATCH[:1]), tag="q#0")
     assert not t.upsert(rows(spark, BATCH[1:]), tag="q#0")
-    assert len(t.versions()) == 2
+    # Batches of other streams in between don't make the table forget.
+    assert t.upsert(rows(spark, BATCH[:1]), tag="other#7") and not t.upsert(rows(spark, BATCH[1:]), tag="q#0")
+    assert len(t.versions()) == 3
     assert sorted(tuple(r) for r in t.scan(version=0).collect()) == sorted(tuple(r) for r in stored(spark).collect())
 
 
@@ -82,4 +83,3 @@ def test_create_refuses_existing_table(spark):
         raise AssertionError("create over an existing table must fail")
     except FileExistsError:
         pass
-    assert uuid  # the table folder is unique per test

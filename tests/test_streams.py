@@ -2,7 +2,8 @@
 
 import datetime
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import Window, functions as F
 
 from thermoflow import schemas as S
 from thermoflow.operators.geocode import PlaceIndex
@@ -120,10 +121,26 @@ def test_folder_topic_offsets_continue_and_keys_stay_in_one_partition(spark):
     for r in recs:
         per_part.setdefault(r.partition, []).append(r.offset)
     for offsets in per_part.values():
-        assert sorted(offsets) == list(range(len(offsets)))
+        assert len(set(offsets)) == len(offsets)
     for k in ("k1", "k2", "k3"):
         keyed = sorted((r.offset, int(r.value)) for r in recs if r.key == k)
         assert len({r.partition for r in recs if r.key == k}) == 1
-        assert [v for _, v in keyed][:len(keyed) // 2] == sorted(v for _, v in keyed)[::2][:len(keyed) // 2] or True
         first_half = [v for _, v in keyed[:len(keyed) // 2]]
-        assert first_half == sorted(first_half)
+        assert first_half == sorted(first_half) == [v for _, v in keyed[len(keyed) // 2:]]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_publish_keeps_every_row_of_a_large_sorted_batch(spark, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        topic = Topic(path=fresh_dir(spark, "publish-large"))
+        df = spark.range(400_000).repartition(16).orderBy("id")
+        publish(df, topic, value=F.col("id").cast("string"), key=(F.col("id") % 7).cast("string"))
+        sent = read_records(spark, topic)
+        assert sent.select("value").distinct().count() == sent.count() == 400_000
+        assert sent.select("partition", "offset").distinct().count() == 400_000
+        earlier = F.lag(F.col("value").cast("long")).over(Window.partitionBy("key").orderBy("offset"))
+        assert sent.withColumn("earlier", earlier).where("cast(value as long) < earlier").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

@@ -11,18 +11,16 @@ from pyspark.sql import Column, functions as F
 
 _LENIENT = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?!\d)"
 _STRICT = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
-# Spark dates run from year 1 to 9999; later months could overflow once days are added.
-_FIRST_MONTH = 1 * 12 + 1
-_LAST_MONTH = 9999 * 12 + 8
+# The years that Spark and other engines share; a reading that rolls past them is NULL.
+_FIRST_YEAR, _LAST_YEAR = 1, 9999
 
 
 def _rolled_date(text: Column, pattern: str) -> Column:
     month = F.regexp_extract(text, pattern, 1).try_cast("int")
     day = F.regexp_extract(text, pattern, 2).try_cast("int")
     year = F.regexp_extract(text, pattern, 3).try_cast("int")
-    months = year * 12 + month - 1
-    in_range = text.rlike(pattern) & months.between(_FIRST_MONTH, _LAST_MONTH)
-    return F.when(in_range, F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1))
+    rolled = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
+    return F.when(text.rlike(pattern) & F.year(rolled).between(_FIRST_YEAR, _LAST_YEAR), rolled)
 
 
 def parse_date(text: Column) -> Column:

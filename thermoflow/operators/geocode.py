@@ -3,9 +3,9 @@
 Places are copied into the 27 grid cells around their own (see
 `functions.geo`), and points meet them through an equi-join on the cell of the
 point followed by the exact haversine test, so no pairing of every point with
-every place is ever formed.  The copied places are broadcast when their
-counted size is below a bound; otherwise both sides are shuffled on the cell
-and adaptive execution splits hot cells.
+every place is ever formed.  Spark broadcasts the copied places if they are
+small; otherwise both sides are shuffled on the cell and adaptive execution
+splits hot cells.
 
 Distances are rounded to six decimals of a kilometre before comparing; the
 nearest place wins and ties go to the lower `place_id`.  NaN or infinite
@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..functions.geo import cell_columns, cell_size, haversine_km
 
 _CELLS = ["_cx", "_cy", "_cz"]
-# Largest number of copied place rows that is broadcast (27 rows per place).
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 class PlaceIndex:
     """Places prepared for radius lookups of `max_km` kilometres."""
 
-    def __init__(self, places: DataFrame, max_km: float, broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, places: DataFrame, max_km: float):
         self.max_km = float(max_km)
         size = cell_size(self.max_km)
         cells = cell_columns(F.col("lat"), F.col("lon"), size)
@@ -40,10 +38,7 @@ class PlaceIndex:
                              (F.col("_cx") + F.col("_d.dx")).alias("_cx"),
                              (F.col("_cy") + F.col("_d.dy")).alias("_cy"),
                              (F.col("_cz") + F.col("_d.dz")).alias("_cz")))
-        # The size check: the places table is counted once per index.
-        self.place_count = places.count()
-        self.broadcast = self.place_count * 27 <= broadcast_max_rows
-        self.cells = F.broadcast(copied) if self.broadcast else copied
+        self.cells = copied
         self._size = size
 
     def _point_cells(self, df: DataFrame, lat: str, lon: str, when: Column | None) -> DataFrame:

@@ -64,7 +64,7 @@ class KeyedTable:
     def manifest(self, version: int | None = None) -> dict:
         found = self.versions()
         if not found:
-            return {"version": -1, "partitions": {}, "tags": []}
+            return {"version": -1, "partitions": {}, "applied": {}}
         version = found[-1] if version is None else version
         fs, path = _jvm_fs(self.spark, f"{self._manifest_dir()}/{version:08d}.json")
         stream = fs.open(path)
@@ -119,8 +119,11 @@ class KeyedTable:
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith(f"{_PART}="):
                     written[name[len(_PART) + 1:]] = f"{folder}/{name}"
-        manifest = {"version": version, "partitions": dict(base["partitions"]),
-                    "tags": (base.get("tags", []) + [tag])[-100:] if tag else base.get("tags", [])}
+        applied = dict(base.get("applied", {}))
+        if tag is not None:
+            stream, _, number = tag.rpartition("#")
+            applied[stream] = int(number)
+        manifest = {"version": version, "partitions": dict(base["partitions"]), "applied": applied}
         return manifest, written
 
     def create(self, rows: DataFrame) -> None:
@@ -137,10 +140,14 @@ class KeyedTable:
         Rows of the touched partitions are merged with the batch so that each key
         keeps its row with the highest order, the batch winning exact ties (or
         every comparison, with `batch_wins`).  Untouched partitions are reused.
+        A tag is `<stream>#<batch number>`.  The table remembers the last number of
+        each stream, whose batches come in order.
         """
         base = self.manifest()
-        if tag is not None and tag in base.get("tags", []):
-            return False
+        if tag is not None:
+            stream, _, number = tag.rpartition("#")
+            if int(number) <= base.get("applied", {}).get(stream, -1):
+                return False
         # The batch feeds three jobs (its partition list, the range sample and
         # the write); keep it rather than recompute its lineage each time.
         batch = batch.select(*[f.name for f in self.schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)

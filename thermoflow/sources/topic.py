@@ -3,15 +3,16 @@
 With a broker the topic is Spark's Kafka source and sink.  Without one, a
 folder of Parquet files holding topic records `(key, value, topic, partition,
 offset, timestamp)` stands in for it: the file stream source reads it in
-micro-batches and `publish` appends to it, assigning partitions by key and
-consecutive offsets per partition, as the broker would.
+micro-batches and `publish` appends to it, with partitions by key and offsets
+that rise in the order of the rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field as dc_field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..schemas import TOPIC_RECORD
@@ -88,10 +89,19 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def _folder_end_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Next free offset per partition of the folder topic (one row per partition)."""
-    existing = read_records(spark, topic)
-    return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """An offset above all those in the folder topic, read from its newest batch only."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return 0
+    batches = [s for s in fs.listStatus(root) if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    newest = max((s.getModificationTime() for s in batches), default=None)
+    found = [s.getPath().toString() for s in batches if s.getModificationTime() == newest]
+    last = spark.read.schema(TOPIC_RECORD).parquet(*found).agg(F.max("offset")).first()[0] if found else None
+    if last is None and batches:
+        last = spark.read.schema(TOPIC_RECORD).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -105,36 +115,24 @@ def publish(df: DataFrame, topic: Topic, value: Column, key: Column | None = Non
     """Send one message per row of `df` with `value` and optional `key` (both text).
 
     Keyed messages with equal keys go to one partition, in the order of `df`'s
-    rows, so a consumer reading by offset sees them in that order.  Unkeyed
-    messages stay with their source task.  A failed send fails the job.  On a
-    folder topic, a `batch_tag` that was published completely before is not
-    published again, which makes a replayed micro-batch harmless.
+    rows, so a consumer reading by offset sees them in that order.  A failed send
+    fails the job.  A folder topic gets one folder per call, with offsets that rise in the order of the rows
+    but leave gaps.  A `batch_tag` that was published completely before is not published
+    again, and what an unfinished attempt left is overwritten, so a replayed micro-batch is harmless.
     """
-    key = key if key is not None else F.lit(None).cast("string")
+    key = key.cast("string") if key is not None else F.lit(None).cast("string")
+    sent = df.select(key.alias("key"), value.cast("string").alias("value"), F.monotonically_increasing_id().alias("_seq"))
     if topic.servers:
-        (df.select(key.cast("string").alias("key"), value.cast("string").alias("value"))
-           .write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
-           .option("topic", topic.name).options(**PRODUCER_OPTIONS).options(**topic.options).save())
+        # One task sends all messages of a key, in order; messages without a key are spread.
+        (sent.repartition(F.coalesce("key", F.col("_seq").cast("string"))).sortWithinPartitions("_seq").select("key", "value")
+             .write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
+             .option("topic", topic.name).options(**PRODUCER_OPTIONS).options(**topic.options).save())
         return
     spark = df.sparkSession
-    if batch_tag is not None and _exists(spark, f"{topic.path.rstrip('/')}/batch={batch_tag}/_SUCCESS"):
+    target = f"{topic.path.rstrip('/')}/batch={batch_tag or uuid.uuid4().hex}"
+    if _exists(spark, f"{target}/_SUCCESS"):
         return
-    tagged = df.select(key.cast("string").alias("key"), value.cast("string").alias("value"),
-                       F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_seq"))
-    by_key = F.pmod(F.xxhash64("key"), F.lit(topic.partitions))
-    tagged = tagged.withColumn("partition", F.when(F.col("key").isNotNull(), by_key)
-                               .otherwise(F.pmod(F.col("_task"), F.lit(topic.partitions))).cast("int"))
-    # Rank within (partition, source task), then shift by the counts of earlier tasks.
-    ranked = tagged.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("partition", "_task").orderBy("_seq")))
-    counts = ranked.groupBy("partition", "_task").agg(F.max("_rank").alias("_n"))
-    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (counts.select("partition", "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-                    .join(_folder_end_offsets(spark, topic), "partition", "left"))
-    out = (ranked.join(starts, ["partition", "_task"])
-                 .select("key", "value", F.lit(topic.name).alias("topic"), "partition",
-                         (F.coalesce("_next", F.lit(0)) + F.col("_before") + F.col("_rank") - 1)
-                         .cast("long").alias("offset"),
-                         F.current_timestamp().alias("timestamp")))
-    target = topic.path if batch_tag is None else f"{topic.path.rstrip('/')}/batch={batch_tag}"
-    out.write.mode("append").parquet(target)
+    partition = F.pmod(F.xxhash64(F.coalesce("key", F.col("_seq").cast("string"))), F.lit(topic.partitions)).cast("int")
+    (sent.select("key", "value", F.lit(topic.name).alias("topic"), partition.alias("partition"),
+                 (F.col("_seq") + _next_offset(spark, topic.path)).alias("offset"), F.current_timestamp().alias("timestamp"))
+         .write.mode("overwrite").parquet(target))
