@@ -204,7 +204,15 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     all scores are the share of toxic rows.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(text_col, F.col(label_col).cast("int"), F.xxhash64(order_col).alias("_order"))
-    rows = [tuple(r)[:2] for label in (0, 1) for r in usable.where(F.col(label_col) == label).orderBy("_order", text_col).limit(max_per_label).collect()]
+    # The order alone decides which rows are used, so that no other texts travel.
+    last = {}
+    for label in (0, 1):
+        chosen = usable.where(F.col(label_col) == label).select("_order").orderBy("_order").limit(max_per_label)
+        last[label] = chosen.agg(F.max("_order")).first()[0]
+    wanted = F.col("_order") <= F.when(F.col(label_col) == 1, F.lit(last[1])).otherwise(F.lit(last[0])).cast("long")
+    below = F.col("_order") <= F.lit(max((x for x in last.values() if x is not None), default=None)).cast("long")
+    rows = sorted(tuple(r) for r in usable.where(below & wanted).select(label_col, "_order", text_col).collect())
+    rows = [(text, label) for label, _, text in rows]
     texts, labels = [r[0] for r in rows], np.array([r[1] for r in rows], int)
     evidence, network = Evidence(map(words, texts), labels), Network(1 + len(PARTS))
     if len(set(labels)) < 2 or min(np.bincount(labels)) < 2:
