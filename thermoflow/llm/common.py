@@ -32,8 +32,9 @@ def running_offsets(rows: DataFrame, part: str, size: str, group: list[str] = ()
     """Per `group` and partition number `part`, the sum of `size` over all earlier partitions.
 
     `rows` must be stored. The result has one row per partition (and group), so the
-    window over it stays small however many rows there are.
+    window over it stays small however many rows there are. It is stored too, which lets Spark see
+    its size and join it without shuffling the rows.
     """
     totals = rows.groupBy(*group, part).agg(F.sum(size).alias("_total"))
     before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(*group, part, F.coalesce(F.sum("_total").over(before), F.lit(0)).cast("long").alias("before"))
+    return stored(totals.select(*group, part, F.coalesce(F.sum("_total").over(before), F.lit(0)).cast("long").alias("before")), "offsets")

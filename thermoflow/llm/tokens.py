@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_STEMS_KEPT = 1_500_000
-_CHARS_AT_ONCE = 1 << 24
+_STEMS_KEPT = 600_000
+_CHARS_AT_ONCE = 1 << 22
 #: ASCII punctuation without the apostrophe, which tokenizers may join with letters.
 _ENDINGS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Any letter but the one whose lower case ends with a mark.
