@@ -43,7 +43,7 @@ def test_nearest_equals_brute_force(spark):
     for max_km in (25.0, 60.0):
         index = PlaceIndex(spark.createDataFrame(places, PLACES_SCHEMA), max_km)
         df = spark.createDataFrame(points, "id int, lat double, lon double")
-        got = {r.id: r.place_id for r in index.nearest(df, ["id"]).collect()}
+        got = {r.id: r.place_id for r in index.nearest(df).collect()}
         want = {i: brute_nearest((lat, lon), places, max_km) for i, lat, lon in points}
         assert got == want
 
@@ -54,7 +54,7 @@ def test_ties_antimeridian_and_no_match(spark):
     index = PlaceIndex(spark.createDataFrame(places, PLACES_SCHEMA), 25.0)
     pts = spark.createDataFrame([(1, 10.0, 20.0), (2, 0.0, -179.99), (3, -40.0, -40.0), (4, 50.0, 50.0)],
                                 "id int, lat double, lon double")
-    got = {r.id: (r.place_id, r.state) for r in index.nearest(pts, ["id"]).collect()}
+    got = {r.id: (r.place_id, r.state) for r in index.nearest(pts).collect()}
     assert got == {1: (3, "west"), 2: (9, "across"), 3: (None, None), 4: (4, None)}
 
 
@@ -69,6 +69,23 @@ def test_candidates_rank_one_is_nearest(spark):
 def test_plan_has_no_nested_loop(spark):
     index = PlaceIndex(spark.createDataFrame([(1, 1.0, 1.0, "a")], PLACES_SCHEMA), 25.0)
     df = spark.range(10).select(F.col("id"), (F.col("id") / 10.0).alias("lat"), (F.col("id") / 7.0).alias("lon"))
-    plan = index.nearest(df, ["id"])._jdf.queryExecution().executedPlan().toString()
+    plan = index.nearest(df)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+
+
+def test_broadcast_places_leave_the_readings_in_place(spark):
+    index = PlaceIndex(spark.createDataFrame([(1, 1.0, 1.0, "a")], PLACES_SCHEMA), 25.0)
+    df = spark.range(10).select("id", (1 + F.col("id") / 1000).alias("lat"), (1 + F.col("id") / 1000).alias("lon"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plans = {}
+    try:
+        for limit in ("1g", "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            found = index.nearest(df)
+            plans[limit] = found._jdf.queryExecution().executedPlan().toString()
+            assert {r.place_id for r in found.collect()} == {1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans["1g"].count("Exchange hashpartitioning") == 1  # the places, by cell
+    assert plans["-1"].count("Exchange hashpartitioning") == 2 and "SortMergeJoin" in plans["-1"]

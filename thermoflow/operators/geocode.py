@@ -41,10 +41,8 @@ class PlaceIndex:
         self.cells = copied
         self._size = size
 
-    def _point_cells(self, df: DataFrame, lat: str, lon: str, when: Column | None) -> DataFrame:
+    def _point_cells(self, df: DataFrame, lat: str, lon: str) -> DataFrame:
         cells = cell_columns(F.col(lat), F.col(lon), self._size)
-        if when is not None:
-            cells = [F.when(when, c) for c in cells]
         return df.select("*", *[c.alias(n) for c, n in zip(cells, _CELLS)])
 
     def _distance(self, lat: str, lon: str) -> Column:
@@ -53,34 +51,23 @@ class PlaceIndex:
     def candidates(self, points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
         """Points joined to every place in range: point columns + place_id, formatted_address, distance_km."""
         cols = points.columns
-        joined = self._point_cells(points, lat, lon, None).join(self.cells, _CELLS, "inner")
+        joined = self._point_cells(points, lat, lon).join(self.cells, _CELLS, "inner")
         return (joined.withColumn("distance_km", self._distance(lat, lon))
                       .where(F.col("distance_km") <= F.lit(self.max_km))
                       .select(*cols, F.col("_pid").alias("place_id"),
                               F.col("_paddr").alias("formatted_address"), "distance_km"))
 
-    def nearest(self, df: DataFrame, keys: list[str], lat: str = "lat", lon: str = "lon",
-                when: Column | None = None) -> DataFrame:
-        """`df` plus `place_id` and `state` (the nearest place's address) per row.
+    def nearest(self, df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """`df` plus `place_id` and `state` (the nearest place's address) per row, NULL when none is in range.
 
-        `keys` must identify the rows of `df`.  Rows where `when` is false are
-        not looked up and get NULLs.  If `df` is already partitioned by `keys`
-        and the places are broadcast, no shuffle is added.
+        Each row meets the places around its cell as one array and picks the nearest there,
+        so with broadcast places the rows of `df` are not shuffled.
         """
-        cols = df.columns
-        left = self._point_cells(df, lat, lon, when).alias("_r")
-        right = self.cells.alias("_p")
-        cond = ((F.col("_r._cx") == F.col("_p._cx")) & (F.col("_r._cy") == F.col("_p._cy"))
-                & (F.col("_r._cz") == F.col("_p._cz"))
-                & (F.round(haversine_km(F.col(f"_r.{lat}"), F.col(f"_r.{lon}"), F.col("_plat"),
-                                        F.col("_plon")), 6) <= F.lit(self.max_km)))
-        joined = left.join(right, cond, "left").select(
-            *[F.col(f"_r.{c}").alias(c) for c in cols],
-            F.when(F.col("_pid").isNotNull(),
-                   F.struct(F.round(haversine_km(F.col(f"_r.{lat}"), F.col(f"_r.{lon}"), F.col("_plat"),
-                                                 F.col("_plon")), 6).alias("d"),
-                            F.col("_pid").alias("id"), F.col("_paddr").alias("addr"))).alias("_cand"))
-        others = [c for c in cols if c not in keys]
-        best = (joined.groupBy(*keys)
-                      .agg(F.min("_cand").alias("_best"), *[F.any_value(c).alias(c) for c in others]))
-        return best.select(*cols, F.col("_best.id").alias("place_id"), F.col("_best.addr").alias("state"))
+        place = F.struct("_pid", "_plat", "_plon", "_paddr")
+        around = self.cells.groupBy(*_CELLS).agg(F.collect_list(place).alias("_places"))
+        ranked = F.transform("_places", lambda p: F.struct(
+            F.round(haversine_km(F.col(lat), F.col(lon), p["_plat"], p["_plon"]), 6).alias("d"),
+            p["_pid"].alias("id"), p["_paddr"].alias("addr")))
+        best = F.array_min(F.filter(ranked, lambda c: c["d"] <= F.lit(self.max_km)))
+        joined = self._point_cells(df, lat, lon).join(around, _CELLS, "left").select(*df.columns, best.alias("_best"))
+        return joined.select(*df.columns, F.col("_best.id").alias("place_id"), F.col("_best.addr").alias("state"))

@@ -68,14 +68,6 @@ def with_key_check(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.when(missing, F.lit(S.MISSING_KEY)).otherwise(F.col("reason")))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("reason")
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull())
-
-
 def outcome_counts(parsed: DataFrame, outcomes: list[str], count_name: str) -> DataFrame:
     """Rows per outcome ('accepted' or a reason), one row per listed outcome, 0 when absent.
 

@@ -55,10 +55,5 @@ def locate_batch(readings: DataFrame, places: PlaceIndex | None) -> DataFrame:
     if places is None:
         located = newest.withColumn("state", F.lit(None).cast("string"))
     else:
-        located = places.nearest(newest, S.READING_KEY)
+        located = places.nearest(newest)
     return located.select(*STORED_COLUMNS)
-
-
-def latest_readings(records: DataFrame, places: PlaceIndex) -> DataFrame:
-    """Each device's newest reading per day from topic records, located, without a stored table."""
-    return locate_batch(readings_of(parse_records(records)), places)

@@ -180,7 +180,7 @@ def history_outcome_counts(spark, data_dir):
 # -- places -------------------------------------------------------------------
 def locate_history_readings(spark, data_dir, max_km: float = MAX_KM):
     readings = parse_history_readings(spark, data_dir).select("line_no", "lat", "lon")
-    return place_index(spark, data_dir, max_km).nearest(readings, ["line_no"])
+    return place_index(spark, data_dir, max_km).nearest(readings)
 
 
 def history_geocode_candidates(spark, data_dir, max_km: float = MAX_KM):
@@ -272,7 +272,7 @@ def backfill_from_history(spark, data_dir, max_km: float = MAX_KM):
     readings = parsed.where(F.col("reason").isNull()).select(
         *S.READING_KEY, "runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon", "line_no")
     newest = latest_per_key(readings, S.READING_KEY, ["line_no"])
-    located = place_index(spark, data_dir, max_km).nearest(newest, S.READING_KEY)
+    located = place_index(spark, data_dir, max_km).nearest(newest)
     columns = [c for c in STORED_COLUMNS if not c.startswith("src_")] + ["line_no"]
     located.select(*columns).write.mode("errorifexists").parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")

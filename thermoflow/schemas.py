@@ -72,8 +72,3 @@ STORED_READINGS = T.StructType([
 ])
 READING_KEY = ["icdid", "rundate"]
 TOPIC_ORDER = ["src_partition", "src_offset"]
-MEASURES = ["runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft"]
-
-# Typed reading as parsed from one line, before the place lookup.
-PARSED_COLUMNS = ["rundate", "icdid", "runtime", "current_used", "deltat",
-                  "kw_dt_seer_by_dd_sqft", "lat", "lon"]

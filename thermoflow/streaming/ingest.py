@@ -67,28 +67,25 @@ def upsert_stream(records: DataFrame, table: KeyedTable, checkpoint: str, reject
                   batch_wins: bool = False) -> list[StreamingQuery]:
     """Upsert every micro-batch of a record stream into `table`.
 
-    Each batch is parsed, reduced to its newest reading per key, located when
+    Each batch is parsed once, reduced to its newest reading per key, located when
     `places` is given (otherwise `state` is NULL), and merged into the table.
-    Rejects, when `rejects_out` is given, go to a second exactly-once query.
+    Rejects, when `rejects_out` is given, go to a folder per batch there, which a
+    repeated batch replaces. A record delivered twice within a batch is one reject.
     """
     checkpoint = _require(checkpoint)
-    parsed = parse_records(records)
-    tag_base = checkpoint
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        located = locate_batch(batch, places).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            table.upsert(located, batch_wins=batch_wins, tag=f"{tag_base}#{batch_id}")
+            if rejects_out:
+                (rejects_of(parsed).dropDuplicates(["partition", "offset"])
+                 .write.mode("overwrite").parquet(f"{rejects_out.rstrip('/')}/batch={batch_id}"))
+            table.upsert(locate_batch(readings_of(parsed), places), batch_wins=batch_wins, tag=f"{checkpoint}#{batch_id}")
         finally:
-            located.unpersist()
+            parsed.unpersist()
 
-    writer = (readings_of(parsed).writeStream.foreachBatch(apply_batch)
-              .option("checkpointLocation", f"{checkpoint}/upsert"))
-    queries = [trigger.apply(writer).start()]
-    if rejects_out:
-        queries.append(trigger.apply(rejects_of(parsed).writeStream.format("parquet").outputMode("append")
-                                     .option("checkpointLocation", f"{checkpoint}/rejects")).start(rejects_out))
-    return queries
+    writer = records.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{checkpoint}/upsert")
+    return [trigger.apply(writer).start()]
 
 
 def subscribe_stream(records: DataFrame, out: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
@@ -115,7 +112,7 @@ def preview_stream(records: DataFrame, out: str, checkpoint: str, n: int = 10,
         first = first.persist()
         if show:
             first.show(n, truncate=80)
-        first.write.mode("append").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+        first.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
         first.unpersist()
 
     return trigger.apply(records.writeStream.foreachBatch(show_batch)
