@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.geo import EARTH_RADIUS_KM
 from thermoflow.operators.geocode import PlaceIndex
+from thermoflow.session import fresh_dir
 
 PLACES_SCHEMA = "place_id long, lat double, lon double, formatted_address string"
 
@@ -75,7 +76,9 @@ def test_plan_has_no_nested_loop(spark):
 
 
 def test_broadcast_places_leave_the_readings_in_place(spark):
-    index = PlaceIndex(spark.createDataFrame([(1, 1.0, 1.0, "a")], PLACES_SCHEMA), 25.0)
+    path = fresh_dir(spark, "places") + "/table"
+    spark.createDataFrame([(1, 1.0, 1.0, "a")], PLACES_SCHEMA).write.parquet(path)
+    index = PlaceIndex(spark.read.parquet(path), 25.0)
     df = spark.range(10).select("id", (1 + F.col("id") / 1000).alias("lat"), (1 + F.col("id") / 1000).alias("lon"))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     plans = {}
