@@ -20,8 +20,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that stand in ten or more documents; the documents stay."""
-    return line_dedup.without_common_lines(docs)
+    """Drop lines that stand in ten or more documents from all but the first; the documents stay.
+
+    So one copy of a text survives, however many there are.
+    """
+    return line_dedup.without_common_lines(docs, keep_first=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -179,3 +179,10 @@ def test_pipeline_stages(spark, tmp_path):
         assert kept.columns == docs.columns and kept.count() > 0
         assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
     assert "sequence_id" in corpus_pipeline.run(spark, str(tmp_path)).columns
+
+
+def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
+    text = "\n".join(f"line {i} of a long text with words of its own" for i in range(40))
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i in range(12)] + [(50, "another text\nin two lines", "en", "a", 25)], DOCS)
+    kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_common_lines(spark, docs, str(tmp_path)), str(tmp_path))
+    assert [r.text for r in kept.collect()].count(text) == 1
