@@ -156,6 +156,25 @@ def test_repeated_slots_are_template(spark):
     assert got[99] == "" and "Text 98" in got[98] and len(got) == 62
 
 
+def texts_by_template(pages):
+    template = wrappers.page_template(pages[0])
+    for page in pages[1:]:
+        template = wrappers.merge(template, wrappers.page_template(page))
+    return [wrappers.main_text(page, template) for page in pages]
+
+
+def test_copies_of_an_article_are_no_template():
+    page = lambda i: f"<body><div>Welcome</div><article><h1>Title {i}</h1><p>First {i}</p><p>Second {i}</p></article></body>"
+    got = texts_by_template([page(0)] * 200 + [page(i) for i in range(1, 5)])
+    assert all(f"Title {i}\nFirst {i}\nSecond {i}" in text for i, text in zip([0] * 200 + [1, 2, 3, 4], got))
+
+
+@pytest.mark.parametrize("n", [5, 300])
+def test_recurring_subheadings_stay(n):
+    page = lambda i: f"<body><article><h1>Title {i}</h1><p>Text {i}</p><h2>Background</h2><p>More {i}</p><table><tr><td>yes<td>no</table></article></body>"
+    assert texts_by_template([page(i) for i in range(n)]) == [f"Title {i}\nText {i}\nBackground\nMore {i}\nyes\nno" for i in range(n)]
+
+
 def test_spot_signatures(spark):
     docs, _ = made_up_docs(spark)
     sets = docs.select("text", spot_signatures.signatures(docs["text"]).alias("s"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thermoflow.session import read_table
 
-from .common import stored
+from .common import stored, utf8
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -29,28 +29,29 @@ _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu",
 _MARKS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu nav navbar navigation "
              "newsletter notice notices pagination popup promo promotion related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _CLOSES_ITSELF = {"li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody"}
+#: Elements that are part of the text of the block that holds them.
+_FLOW = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split())
 _SAMPLED = 64
-#: A slot is judged once it was filled so often; it is template if fewer than this share of its texts differ.
+#: A slot is judged once it was filled so often; it is constant if fewer than this share of its texts differ.
 _ENOUGH, _VARIED = 20, 0.1
 
 
 class Node:
     """A block element; in a template, the slot of all elements aligned with it.
 
-    `filled` counts texts in it, `texts` holds the smallest hashes of distinct ones.
+    `texts` holds the smallest hashes of distinct texts in it, `fills` those of distinct pairs of a
+    text and the main text of its page. Pages with equal main texts thus fill a slot once.
     """
 
-    __slots__ = ("key", "aside", "runs", "filled", "texts", "children")
+    __slots__ = ("key", "aside", "runs", "fills", "texts", "children")
 
     def __init__(self, key: str, aside: bool = False):
-        self.key, self.aside, self.runs, self.filled, self.texts, self.children = key, aside, [], 0, (), []
+        self.key, self.aside, self.runs, self.fills, self.texts, self.children = key, aside, [], (), (), []
 
-    def constant(self) -> bool:
-        """Whether the pages of the host repeat the same few texts here."""
-        if self.filled < _ENOUGH:
-            return False
-        distinct = len(self.texts) if len(self.texts) < _SAMPLED else (_SAMPLED - 1) * 2.0 ** 64 / (self.texts[-1] + 1)
-        return distinct < _VARIED * self.filled
+    def judged(self) -> bool | None:
+        """True if the host's main texts repeat the same few texts here, False if they vary, None if too few are known."""
+        filled = _distinct(self.fills)
+        return _distinct(self.texts) < _VARIED * filled if filled >= _ENOUGH else None
 
 
 def parse(page: str) -> Node:
@@ -110,13 +111,19 @@ def parse(page: str) -> Node:
     return root
 
 
-def slots(node: Node) -> Node:
-    """A page's tree as a template of one page: like neighbours become one slot, texts become hashes."""
+def slots(node: Node, source: int | None = None) -> Node:
+    """A page's tree as a template of one page: like neighbours become one slot.
+
+    With `source`, a hash of the page's main text, the texts are counted; without, only the layout is returned.
+    """
     out = Node(node.key, node.aside)
     if not node.aside:
-        out.filled = len(node.runs)
-        out.texts = tuple(sorted({xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) for _, t in node.runs})[:_SAMPLED])
-        for child in map(slots, node.children):
+        if source is not None and node.runs:
+            texts = {xxhash.xxh64_intdigest(utf8(t)) for _, t in node.runs}
+            out.texts = tuple(sorted(texts)[:_SAMPLED])
+            out.fills = tuple(sorted(t ^ source for t in texts)[:_SAMPLED])
+        for child in node.children:
+            child = slots(child, source)
             if out.children and out.children[-1].key == child.key:
                 merge(out.children[-1], child)
             else:
@@ -124,6 +131,17 @@ def slots(node: Node) -> Node:
     return out
 
 
+def page_template(page: str | None) -> Node:
+    """The template of a single page."""
+    root, texts = parse(page or ""), []
+    open_ = [root]
+    while open_:
+        node = open_.pop()
+        texts += node.runs
+        open_ += [c for c in node.children if not c.aside]
+    return slots(root, xxhash.xxh64_intdigest(utf8("\n".join(t for _, t in sorted(texts))), 1))
+
+
 def matching(a: Node, b: Node) -> int:
     """Simple tree matching: the most nodes that can be paired with order and ancestry kept."""
     if a.key != b.key:
@@ -159,33 +177,40 @@ def _table(a: list[Node], b: list[Node]) -> list[list[int]]:
 
 def merge(template: Node, other: Node) -> Node:
     """Add the counts and slots of `other` to `template`."""
-    template.filled += other.filled
-    template.texts = tuple(sorted({*template.texts, *other.texts})[:_SAMPLED])
+    template.fills = _smallest(template.fills, other.fills)
+    template.texts = _smallest(template.texts, other.texts)
     template.children = [merge(x, y) if x and y else x or y for x, y in aligned(template.children, other.children)]
     return template
 
 
 def main_text(page: str | None, template: Node | None = None) -> str:
-    """The page's blocks outside menus, adverts and the like and outside the template's constant slots, one per line."""
+    """The page's blocks outside menus, adverts and the like and outside the template's constant blocks, one per line.
+
+    Headings, paragraphs, lists and tables belong to the block that holds them: where one of its texts
+    varies between the host's pages, the recurring ones beside it are kept too.
+    """
     kept: list[tuple[int, str]] = []
 
-    def read(nodes: list[Node], slot: Node | None):
-        if not slot or not slot.constant():
-            kept.extend(r for n in nodes for r in n.runs)
+    def read(node: Node, slot: Node | None, varies: bool):
         groups: list[list[Node]] = []
-        for node in nodes:
-            for child in node.children:
-                if groups and groups[-1][0].key == child.key:
-                    groups[-1].append(child)
-                else:
-                    groups.append([child])
-        heads = [slots(g[0]) for g in groups] if slot else []
-        places = {id(y): x for x, y in aligned(slot.children, heads) if y} if slot else {}
-        for i, group in enumerate(groups):
+        for child in node.children:
+            if groups and groups[-1][0].key == child.key:
+                groups[-1].append(child)
+            else:
+                groups.append([child])
+        places = _places(slot, groups) if slot and groups else [None] * len(groups)
+        judged = slot.judged() if slot and node.runs else None
+        varies = varies or judged is False or any(
+            place and not group[0].aside and any(n.runs for n in group) and place.judged() is False for group, place in zip(groups, places))
+        if varies or not judged:
+            kept.extend(node.runs)
+        for group, place in zip(groups, places):
             if not group[0].aside:
-                read(group, places.get(id(heads[i])) if slot else None)
+                part = varies and group[0].key.split(" ", 1)[0] in _FLOW
+                for child in group:
+                    read(child, place, part)
 
-    read([parse(page or "")], template)
+    read(parse(page or ""), template, False)
     return "\n".join(text for _, text in sorted(kept))
 
 
@@ -199,7 +224,7 @@ def templates(pages: DataFrame, host_col: str = "host", html_col: str = "html")
         found: dict[str, Node] = {}
         for batch in batches:
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                new = slots(parse(page or ""))
+                new = page_template(page)
                 found[host] = merge(found[host], new) if host in found else new
             if len(found) > 10_000:
                 yield _packed(found)
@@ -221,8 +246,8 @@ def templates(pages: DataFrame, host_col: str = "host", html_col: str = "html")
 def extracted(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_name: str = "text") -> DataFrame:
     """`pages` with their main text as column `text_name`, empty where there is none.
 
-    Pages of one host are aligned into a template. Slots where the host repeats the same few texts are
-    template; slots with varying texts are content, unless their element or its class says that they are a menu, an advert,
+    Pages of one host are aligned into a template. Blocks where the host's distinct main texts
+    repeat the same few texts are template; blocks with varying texts are content, unless their element or its class says that they are a menu, an advert,
     reader comments or the like. On hosts with few pages these names alone decide. Null html counts as
     empty, null urls are a host of their own. Other columns and repeated rows stay as they are.
     """
@@ -243,6 +268,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def _places(slot: Node, groups: list[list[Node]]) -> list[Node | None]:
+    """The slot's child that each group of like neighbours is aligned with."""
+    keys = [g[0].key for g in groups]
+    if len(set(keys)) == len(keys) and keys == [c.key for c in slot.children]:
+        return slot.children
+    return [x for x, y in aligned(slot.children, [slots(g[0]) for g in groups]) if y]
+
+
+def _smallest(a: tuple[int, ...], b: tuple[int, ...]) -> tuple[int, ...]:
+    """The smallest hashes of two sorted samples."""
+    if not b or len(a) == _SAMPLED and b[0] >= a[-1]:
+        return a
+    return tuple(sorted({*a, *b})[:_SAMPLED])
+
+
+def _distinct(sample: tuple[int, ...]) -> float:
+    """How many distinct hashes there are, judged by the smallest ones."""
+    return len(sample) if len(sample) < _SAMPLED else (_SAMPLED - 1) * 2.0 ** 64 / (sample[-1] + 1)
+
+
 @lru_cache(maxsize=4096)
 def _unpacked(template: bytes) -> Node:
     return pickle.loads(template)
