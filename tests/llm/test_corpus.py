@@ -183,6 +183,16 @@ def test_spot_signatures(spark):
     assert all(r.s for r in found if r.text) and not any(r.s for r in found if not r.text)
 
 
+def test_signatures_cover_texts_without_common_words(spark):
+    draw = random.Random(8)  # made-up words of no language
+    words = lambda n: ["".join(draw.choice("bdfgkmptvz") + draw.choice("aou") for _ in range(3)) for _ in range(n)]
+    start = words(10)
+    texts = [" ".join(start + words(40)) for _ in range(50)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [tuple(r.s) for r in docs.select(spot_signatures.signatures(docs["text"]).alias("s")).collect()]
+    assert len(set(found)) == len(texts) and min(map(len, found)) > 2
+
+
 def test_following_texts(spark):
     rows = [(i * 7, f"t{i}") for i in range(50)]
     got = {r.doc_id: r.next_text for r in spot_signatures.with_next_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

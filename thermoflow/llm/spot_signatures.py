@@ -13,20 +13,23 @@ COMMON = ["and", "or", "of", "to", "in", "on", "at", "by", "for", "with", "from"
           "und", "zu", "von", "den", "dem", "des", "mit", "sich", "auf", "für", "im", "nicht", "als", "auch",
           "de", "et", "du", "que", "qui", "dans", "pour", "pas", "sur", "par", "en", "au", "avec",
           "y", "del", "las", "se", "por", "con", "no", "para", "su", "al"]
+#: One in so many distinct words, chosen by hash, is an anchor too, in any language.
+_ONE_IN = 4
 
 
 def signatures(text: Column, chain: int = 2, reach: int = 8) -> Column:
     """The text's distinct signatures as a sorted array of integers.
 
     Words are runs of letters and digits in lower case. A signature is an anchor with the next `chain`
-    content words among the `reach` words after it; the start of the text is an anchor too, so every text
-    with a word has a signature. A text without words has one for its characters, an empty or null text has none.
+    content words among the `reach` words after it. Besides the listed words, words are chosen as anchors by
+    their hash, so signatures come from the whole text in languages without listed words as well. The start of
+    the text is an anchor too, so every text with a word has a signature. A text without words has one for its characters, an empty or null text has none.
     """
     passed = [*ANCHORS, *COMMON]
 
     def of(found: Column) -> Column:
         after = lambda at: F.slice(F.filter(F.slice(found, at, F.lit(reach)), lambda w: ~w.isin(passed)), 1, chain)
-        starts = F.transform(found, lambda w, i: F.when(w.isin(ANCHORS), F.hash(w, after(i + 2))))
+        starts = F.transform(found, lambda w, i: F.when(w.isin(ANCHORS) | (F.pmod(F.hash(w), F.lit(_ONE_IN)) == 0), F.hash(w, after(i + 2))))
         return F.when(F.size(found) > 0, F.concat(F.array(F.hash(F.lit(""), after(F.lit(1)))), F.filter(starts, lambda s: s.isNotNull())))
 
     whole = F.coalesce(text, F.lit(""))
