@@ -156,6 +156,17 @@ def test_repeated_slots_are_template(spark):
     assert got[99] == "" and "Text 98" in got[98] and len(got) == 62
 
 
+def test_names_of_the_page_hide_no_text():
+    page = """<body class="has-sidebar search"><main id="content-share"><article class="post comments-open" role="search"><div class="no-comments"><p>Text</p></div>
+      <div class="x sidebar">Side</div><div id="comments">First!</div><div id="intro" data-role="menu">More</div></article></main></body>"""
+    assert wrappers.main_text(page) == "Text\nMore"
+
+
+def test_numbered_articles_share_a_template():
+    page = lambda i: f'<body class="page-{i}"><article id="post-{i}" class="post-{i} tag{i}"><h1>Title {i}</h1><p>Text {i}</p><div id="n{i}"><p>Thanks for reading</p></div></article></body>'
+    assert texts_by_template([page(i) for i in range(50)]) == [f"Title {i}\nText {i}" for i in range(50)]
+
+
 def texts_by_template(pages):
     template = wrappers.page_template(pages[0])
     for page in pages[1:]:

@@ -18,8 +18,9 @@ from thermoflow.session import read_table
 from .common import stored, utf8
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_WORD = re.compile(r"[A-Za-z]+")
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_WORD = re.compile(r"[^\W\d_]+")
+_DIGIT = re.compile(r"\d")
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "xmp"}
@@ -28,6 +29,10 @@ _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu",
 #: Words in a class, id or role that mark a part as something other than the article.
 _MARKS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu nav navbar navigation "
              "newsletter notice notices pagination popup promo promotion related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that go with them in one name, such as "ad-box".
+_BOXES = set("area bar block box container list main primary section site slot unit wrap wrapper".split())
+#: Elements that hold the article whatever their names say, which often describe the page: "has-sidebar", "comments-open".
+_WHOLE = {"html", "body", "main", "article"}
 _CLOSES_ITSELF = {"li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody"}
 #: Elements that are part of the text of the block that holds them.
 _FLOW = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split())
@@ -100,8 +105,8 @@ def parse(page: str) -> Node:
             close("p", ("td", "th", "button"))
             if name in _CLOSES_ITSELF:
                 close(name, ("ul", "ol", "dl", "table"))
-            marks = " ".join(m.strip("\"'") for m in _NAMED.findall(token[3])) if token[3] else ""
-            node = Node(f"{name} {marks}".rstrip(), name in _ASIDE or bool(marks and not _MARKS.isdisjoint(_WORD.findall(marks.lower()))) or name == "header" and "article" not in names)
+            key, aside = _kind(name, token[3])
+            node = Node(key, aside or name == "header" and "article" not in names)
             open_[-1].children.append(node)
             if name not in _EMPTY:
                 open_.append(node)
@@ -268,6 +273,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def _kind(name: str, attributes: str) -> tuple[str, bool]:
+    """What makes two elements alike, and whether the element's names mark it as something other than the article.
+
+    Ids and names with digits tell pages apart, not layouts, so they are not part of the key.
+    """
+    if name in _WHOLE:
+        return name, False
+    found = [(a.lower(), n) for a, value in _NAMED.findall(attributes) for n in value.strip("\"'").split()] if attributes else []
+    aside = name in _ASIDE or any(_marked(n) for _, n in found)
+    return " ".join([name, *(n for a, n in found if a != "id" and not _DIGIT.search(n)), *["(aside)"] * aside]), aside
+
+
+@lru_cache(maxsize=65536)
+def _marked(name: str) -> bool:
+    """Whether the whole name, not only a part of it, says menu, advert or the like."""
+    words = set(_WORD.findall(name.lower()))
+    return not words.isdisjoint(_MARKS) and words <= _MARKS | _BOXES
+
+
 def _places(slot: Node, groups: list[list[Node]]) -> list[Node | None]:
     """The slot's child that each group of like neighbours is aligned with."""
     keys = [g[0].key for g in groups]
