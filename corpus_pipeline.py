@@ -39,8 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, at most twice, so that no source dominates."""
-    return mixing.mixed(docs).select(*docs.columns)
+    """Repeat documents of small sources, at most twice, so that no source dominates, in mixed order.
+
+    Documents of one block are ordered by hash, so blocks of any size are spread over tasks.
+    """
+    return mixing.mixed(docs).orderBy("_at", F.xxhash64("_epoch", "doc_id", "text")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

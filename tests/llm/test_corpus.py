@@ -226,3 +226,15 @@ def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
     docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i in range(12)] + [(50, "another text\nin two lines", "en", "a", 25)], DOCS)
     kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_common_lines(spark, docs, str(tmp_path)), str(tmp_path))
     assert [r.text for r in kept.collect()].count(text) == 1
+
+
+def test_pipeline_writes_documents_in_mixed_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing.mixed, "__defaults__", tuple(500 if x == 1_000_000 else x for x in mixing.mixed.__defaults__))
+    docs, _ = made_up_docs(spark, 200)
+    place = {(r.doc_id, r._at) for r in mixing.mixed(docs).collect()}
+    written = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    levels = defaultdict(list)
+    for key, at in place:
+        levels[key].append(at)
+    once = [levels[key][0] for key in written if len(levels[key]) == 1]
+    assert len(set(once)) > 10 and once == sorted(once)
