@@ -1,6 +1,7 @@
 import datetime
 import math
 import os
+import pathlib
 import tempfile
 
 import duckdb
@@ -28,6 +29,14 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def write_files(root: str, contents: dict[str, list[str]]) -> None:
+    """Write text files below `root` from their lines, by relative path."""
+    for name, lines in contents.items():
+        path = pathlib.Path(root.removeprefix("file:"), name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(line + "\n" for line in lines), encoding="utf-8", newline="")
+
+
 @pytest.fixture(scope="session")
 def sf_dir():
     return data_dir("sf0.01")

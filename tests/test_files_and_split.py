@@ -1,15 +1,15 @@
 """Split folders, part-file discovery and line reading on real files."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from thermoflow.operators.split import directory_counts, read_split, write_split
-from thermoflow.session import fresh_dir, local_path
+from thermoflow.session import fresh_dir
 from thermoflow.sources.files import list_part_files, part_file_lines, part_file_sizes, read_part_lines
 from thermoflow.sources.history import parse_csv_lines
 
+from .conftest import write_files
+
 
 def lines_df(spark, lines):
     return spark.createDataFrame([(i + 1, "f", line) for i, line in enumerate(lines)], "line_no long, src_file string, line string")
@@ -36,8 +36,7 @@ def test_split_keeps_ids_and_all_fields(spark):
 def test_split_by_day_text_keeps_slashes(spark):
     lines = [record("1", "5/1/2014"), record("1", "05/01/2014"), record("2", "5/1/2014")]
     root = fresh_dir(spark, "split-days-test")
-    write_split(parse_csv_lines(lines_df(spark, lines)), root, {"day_text": "_c0", "device": "_c2"},
-                one_file_per_dir=True)
+    write_split(parse_csv_lines(lines_df(spark, lines)), root, {"day_text": "_c0", "device": "_c2"})
     got = sorted(tuple(r) for r in directory_counts(spark, root, ["day_text", "device"]).collect())
     assert got == [("05/01/2014", "1", 1), ("5/1/2014", "1", 1), ("5/1/2014", "2", 1)]
 
@@ -51,7 +50,7 @@ def test_csv_records_strip_carriage_return_and_skip_empty_lines(spark):
 def test_part_files_on_disk_match_the_inventory_rules(spark):
     base = fresh_dir(spark, "files-test")
     root = f"{base}/split/2014-05-01"
-    local = local_path(root)
+    local = root.removeprefix("file:")
     content = {
         "device=0001/part-00000-a.c000.csv": ["l1", "", "l3\r"],
         "0002/part-00000.csv": ["m1"],
@@ -59,10 +58,7 @@ def test_part_files_on_disk_match_the_inventory_rules(spark):
         "notes-1.txt": ["stray"],
         "0003/retry/part-00001.csv": ["deep"],
     }
-    for rel, lines in content.items():
-        os.makedirs(os.path.dirname(f"{local}/{rel}"), exist_ok=True)
-        with open(f"{local}/{rel}", "w", encoding="utf-8", newline="") as fh:
-            fh.write("".join(x + "\n" for x in lines))
+    write_files(root, content)
     on_disk = {r.path.replace(local, ""): (r.device_dir, r.length) for r in list_part_files(spark, root).collect()}
     assert on_disk == {"/device=0001/part-00000-a.c000.csv": ("device=0001", 8), "/0002/part-00000.csv": ("0002", 3)}
     read = sorted((r.path.replace(local, ""), r.line_no, r.line) for r in read_part_lines(spark, root).collect())

@@ -7,7 +7,9 @@ from thermoflow.operators import history as H
 from thermoflow.operators.readings import parse_lines, with_key_check
 from thermoflow.operators.upsert import latest_per_key, merge_keyed
 from thermoflow.plans import jobs, streams
+from thermoflow.session import fresh_dir
 from thermoflow.sources.history import CSV_OPTIONS
+from thermoflow.streaming.replay import REPLAY_PARTITIONS
 
 VALUES = ["icdid", "rundate", "runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "state"]
 
@@ -24,10 +26,15 @@ def test_history_to_table_matches_direct_computation(spark, sf_dir):
     readings = parsed.where(F.col("reason").isNull()).select(
         *S.READING_KEY, "runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon", "line_no")
     newest = latest_per_key(readings, S.READING_KEY, ["line_no"])
-    located = jobs.place_index(spark, sf_dir).nearest(newest, S.READING_KEY).withColumnRenamed("line_no", "src_offset")
-    batch = located.select(*VALUES, F.lit(0).alias("src_partition"), "src_offset")
-    want = merge_keyed(jobs.stored_readings(spark, sf_dir), batch, S.READING_KEY, S.TOPIC_ORDER, batch_wins=True)
+    located = jobs.place_index(spark, sf_dir).nearest(newest).withColumnRenamed("line_no", "src_offset")
+    batch = located.select(*VALUES, F.lit(REPLAY_PARTITIONS).alias("src_partition"), "src_offset")
+    want = merge_keyed(jobs.stored_readings(spark, sf_dir), batch, S.READING_KEY, S.TOPIC_ORDER)
     assert sorted(tuple(r) for r in got.select(*VALUES).collect()) == \
         sorted(tuple(r) for r in want.select(*VALUES).collect())
-    assert got.where(F.col("rundate") == F.lit("2014-05-01").cast("date")).count() >= \
-        newest.count()
+
+
+def test_history_to_table_restarts_from_what_is_there(spark, sf_dir):
+    work = fresh_dir(spark, "chain-test")
+    first = sorted(tuple(r) for r in streams.history_to_table(spark, sf_dir, work=work).collect())
+    again = sorted(tuple(r) for r in streams.history_to_table(spark, sf_dir, work=work).collect())
+    assert first == again and len(first) > 0

@@ -1,13 +1,16 @@
-"""Keyed upsert laws on a versioned keyed table."""
+"""Keyed upsert laws on a table of Parquet files."""
 
 import datetime
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from thermoflow import schemas as S
 from thermoflow.operators.upsert import merge_keyed
-from thermoflow.plans.jobs import new_keyed_table
+from thermoflow.plans.jobs import readings_table
 from thermoflow.session import fresh_dir
 
-D1, D2 = datetime.date(2014, 5, 1), datetime.date(2014, 5, 2)
+D1, D2, D3 = datetime.date(2014, 5, 1), datetime.date(2014, 5, 2), datetime.date(2014, 5, 3)
 
 
 def rows(spark, data):
@@ -17,7 +20,8 @@ def rows(spark, data):
 def stored(spark):
     return rows(spark, [("A", D1, 1, 1.0, 1.0, 1.0, "old A", 3, 10),
                         ("B", D1, 2, 2.0, 2.0, 2.0, "old B", 0, 900),
-                        ("C", D2, 3, 3.0, 3.0, 3.0, None, 1, 5)])
+                        ("C", D2, 3, 3.0, 3.0, 3.0, None, 1, 5),
+                        ("E", D3, 4, 4.0, 4.0, 4.0, "old E", 1, 6)])
 
 
 BATCH = [("A", D1, 10, 1.5, 1.5, 1.5, None, 3, 11),     # newer in the same partition: wins
@@ -27,59 +31,60 @@ BATCH = [("A", D1, 10, 1.5, 1.5, 1.5, None, 3, 11),     # newer in the same part
          ("C", D2, 14, 3.5, 3.5, 3.5, "older C", 0, 99)]  # lower partition: loses
 
 
-def table_rows(table):
-    return sorted(tuple(r) for r in table.scan().collect())
+def table_rows(spark, table):
+    return sorted(tuple(r) for r in table.scan(spark).collect())
 
 
 def new_table(spark):
-    t = new_keyed_table(spark, fresh_dir(spark, "kt-test"))
-    t.create(stored(spark))
-    return t
+    table = readings_table(fresh_dir(spark, "table-test"))
+    table.create(stored(spark))
+    return table
 
 
 def test_upsert_newest_wins_whole_row(spark):
-    t = new_table(spark)
-    t.upsert(rows(spark, BATCH))
-    got = {r[0]: r for r in table_rows(t)}
+    table = new_table(spark)
+    table.upsert(rows(spark, BATCH))
+    got = {r[0]: r for r in table_rows(spark, table)}
     assert got["A"][2] == 10 and got["A"][6] is None          # NULL state overwrites the address
     assert got["B"][6] == "new B"
     assert got["C"][6] is None and got["C"][2] == 3
     assert got["D"][6] == "new D"
-    assert len(got) == 4
+    assert got["E"][6] == "old E"                              # the batch has no row of this date
+    assert len(got) == 5
 
 
 def test_upsert_is_idempotent_and_order_free(spark):
-    once = new_table(spark)
+    once, twice, parts = new_table(spark), new_table(spark), new_table(spark)
     once.upsert(rows(spark, BATCH))
-    twice = new_table(spark)
-    twice.upsert(rows(spark, BATCH))
-    twice.upsert(rows(spark, BATCH))
-    parts = new_table(spark)
-    for piece in (BATCH[3:], BATCH[:1], BATCH[1:3]):
+    for _ in range(2):
+        twice.upsert(rows(spark, BATCH))
+    for piece in (BATCH[3:], BATCH[:1], BATCH[1:3], []):
         parts.upsert(rows(spark, piece))
-    assert table_rows(once) == table_rows(twice) == table_rows(parts)
-
-
-def test_tagged_batch_applies_once_and_versions_stay_readable(spark):
-    t = new_table(spark)
-    assert t.upsert(rows(spark, BATCH[:1]), tag="q#0")
-    assert not t.upsert(rows(spark, BATCH[1:]), tag="q#0")
-    # Batches of other streams in between don't make the table forget.
-    assert t.upsert(rows(spark, BATCH[:1]), tag="other#7") and not t.upsert(rows(spark, BATCH[1:]), tag="q#0")
-    assert len(t.versions()) == 3
-    assert sorted(tuple(r) for r in t.scan(version=0).collect()) == sorted(tuple(r) for r in stored(spark).collect())
-
-
-def test_batch_wins_replaces_regardless_of_order(spark):
-    merged = merge_keyed(stored(spark), rows(spark, BATCH), S.READING_KEY, S.TOPIC_ORDER, batch_wins=True)
-    got = {r.icdid: r for r in merged.collect()}
-    assert got["C"].state == "older C" and got["A"].runtime == 10
-
-
-def test_create_refuses_existing_table(spark):
-    t = new_table(spark)
-    try:
-        t.create(stored(spark))
-        raise AssertionError("create over an existing table must fail")
-    except FileExistsError:
-        pass
+    assert table_rows(spark, once) == table_rows(spark, twice) == table_rows(spark, parts)
+
+
+def test_upsert_leaves_files_of_other_dates_alone(spark):
+    table = new_table(spark)
+    files = lambda: {r[0] for r in table.scan(spark).where("rundate = '2014-05-03'").select("_metadata.file_path").collect()}
+    before = files()
+    table.upsert(rows(spark, BATCH))
+    assert files() == before
+
+
+def test_repeated_batch_uses_the_rows_merged_before_it_was_interrupted(spark):
+    table, staging = new_table(spark), fresh_dir(spark, "staging-test")
+    merged = merge_keyed(stored(spark).where("rundate < '2014-05-03'"), rows(spark, BATCH), S.READING_KEY, S.TOPIC_ORDER)
+    merged.write.parquet(f"{staging}/merged-0")
+    # As after a stop in the middle of the replacement: one date's rows are gone.
+    broken = readings_table(fresh_dir(spark, "table-test"))
+    broken.create(stored(spark).where("rundate <> '2014-05-01'"))
+    broken.upsert(rows(spark, BATCH), staging=staging)
+    table.upsert(rows(spark, BATCH))
+    assert table_rows(spark, broken) == table_rows(spark, table)
+
+
+def test_scan_of_a_missing_table_is_empty_and_create_refuses_an_existing_one(spark):
+    assert readings_table(fresh_dir(spark, "no-table")).scan(spark).count() == 0
+    table = new_table(spark)
+    with pytest.raises(AnalysisException):
+        table.create(stored(spark))

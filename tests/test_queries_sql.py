@@ -42,6 +42,11 @@ CASES = [
     (streams.stream_upsert, R.UPSERTED_TABLE_SQL),
     (streams.ingest_readings_stream, R.INGESTED_TABLE_SQL),
     (streams.topic_source, R.TOPIC_SOURCE_SQL),
+    (streams.replay_files, R.REPLAYED_MESSAGES_SQL),
+    (jobs.outages, R.DEVICE_OUTAGES_SQL),
+    (jobs.reconcile_table_with_history, R.RECONCILED_TABLE_SQL),
+    (jobs.region_day_usage, R.REGION_DAY_USAGE_SQL),
+    (jobs.keyed_table_versions, R.KEYED_TABLE_VERSIONS_SQL),
 ]
 
 

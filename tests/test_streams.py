@@ -2,17 +2,23 @@
 
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Window, functions as F
+from pyspark.sql import functions as F
 
 from thermoflow import schemas as S
 from thermoflow.operators.geocode import PlaceIndex
 from thermoflow.plans.ingest import locate_batch, parse_records, readings_of
-from thermoflow.plans.jobs import new_keyed_table
+from thermoflow.plans import jobs, streams
+from thermoflow.plans.jobs import readings_table
 from thermoflow.session import fresh_dir
-from thermoflow.sources.topic import Topic, publish, read_records, stream_records
-from thermoflow.streaming.ingest import Trigger, parse_stream, run_to_end, upsert_stream
-from thermoflow.streaming.replay import replay_stream
+from thermoflow.sources.topic import Topic, publish, read_messages, stream_records
+from thermoflow.operators.split import read_split, write_split
+from thermoflow.streaming.exports import split_exports_stream
+from thermoflow.streaming.ingest import Trigger, parse_stream, preview_stream, run_to_end, upsert_stream
+from thermoflow.streaming.replay import replay_stream, replayed_records
+
+from .conftest import write_files
 
 ONCE = Trigger(available_now=True)
 
@@ -51,20 +57,17 @@ def test_upsert_stream_restart_equals_batch(spark):
     work = fresh_dir(spark, "stream-test")
     write_topic(spark, f"{work}/topic")
     topic = Topic(path=f"{work}/topic")
-    table = new_keyed_table(spark, f"{work}/table")
-    table.create(spark.createDataFrame([], S.STORED_READINGS))
-    # First run: one file per trigger, stopped after the first batch.
-    first = upsert_stream(stream_records(spark, topic, max_per_trigger=1), table, f"{work}/cp",
-                          rejects_out=f"{work}/rejects", places=places(spark), trigger=Trigger("1 second"))
-    first[0].processAllAvailable()
-    for q in first:
-        q.stop()
-    # Restart from the checkpoint and run to the end.
-    run_to_end(upsert_stream(stream_records(spark, topic, max_per_trigger=1), table, f"{work}/cp",
-                             rejects_out=f"{work}/rejects", places=places(spark), trigger=ONCE))
-    batch = locate_batch(readings_of(parse_records(read_records(spark, topic))), places(spark))
-    assert sorted(tuple(r) for r in table.scan().collect()) == sorted(tuple(r) for r in batch.collect())
-    got = {(r.icdid, r.rundate.isoformat()): r.runtime for r in table.scan().collect()}
+    table = readings_table(f"{work}/table")
+    start = lambda trigger: upsert_stream(stream_records(spark, topic, max_per_trigger=1), table, f"{work}/cp",
+                                          rejects_out=f"{work}/rejects", places=places(spark), trigger=trigger)
+    first = start(Trigger("1 second"))
+    first.processAllAvailable()
+    first.stop()
+    run_to_end(start(ONCE))
+    records = spark.read.schema(S.TOPIC_RECORD).parquet(f"{work}/topic").where("topic = 'hvac-raw'")
+    batch = locate_batch(readings_of(parse_records(records)), places(spark))
+    assert sorted(tuple(r) for r in table.scan(spark).collect()) == sorted(tuple(r) for r in batch.collect())
+    got = {(r.icdid, r.rundate.isoformat()): r.runtime for r in table.scan(spark).collect()}
     assert got == {("D1", "2014-05-01"): 11, ("D2", "2014-05-01"): 21, ("D1", "2014-05-02"): 12}
     rejects = spark.read.parquet(f"{work}/rejects")
     assert sorted(r.reason for r in rejects.collect()) == ["bad_number", "missing_key", "short_record"]
@@ -73,74 +76,122 @@ def test_upsert_stream_restart_equals_batch(spark):
 def test_parse_stream_restart_neither_loses_nor_repeats(spark):
     work = fresh_dir(spark, "parse-stream-test")
     write_topic(spark, f"{work}/topic")
-    topic = Topic(path=f"{work}/topic")
-    qs = parse_stream(stream_records(spark, topic, max_per_trigger=1), f"{work}/out", f"{work}/rej", f"{work}/cp",
-                      Trigger("1 second"))
-    qs[0].processAllAvailable()
-    for q in qs:
-        q.stop()
-    run_to_end(parse_stream(stream_records(spark, topic, max_per_trigger=1), f"{work}/out", f"{work}/rej",
-                            f"{work}/cp", ONCE))
+    start = lambda trigger: parse_stream(stream_records(spark, Topic(path=f"{work}/topic"), max_per_trigger=1),
+                                         f"{work}/out", f"{work}/rej", f"{work}/cp", trigger)
+    first = start(Trigger("1 second"))
+    first.processAllAvailable()
+    first.stop()
+    run_to_end(start(ONCE))
     out = spark.read.parquet(f"{work}/out")
     # The reading without a date stays: only the upsert needs a key.
     assert out.count() == 6 and out.select("offset").distinct().count() == 6
     assert sorted(r.reason for r in spark.read.parquet(f"{work}/rej").collect()) == ["bad_number", "short_record"]
 
 
+STREAM_JOBS = [streams.topic_source, streams.micro_batch_stream, streams.stream_preview, streams.stream_upsert,
+               streams.ingest_readings_stream]
+
+
+@pytest.mark.parametrize("layout", ["one file", "folder", "empty"])
+def test_stream_jobs_read_every_layout_of_the_topic_table(spark, layout):
+    data = fresh_dir(spark, "tables").removeprefix("file:")
+    write_topic(spark, f"{data}/batches")
+    records = spark.read.schema(S.TOPIC_RECORD).parquet(f"{data}/batches")
+    if layout == "one file":
+        pq.write_table(records.toArrow(), f"{data}/topic_messages.parquet")
+    else:
+        records.where("true" if layout == "folder" else "false").repartition(3).write.parquet(f"{data}/topic_messages.parquet")
+    spark.createDataFrame([(1, 40.0, -84.0, "Place 1", None)], S.PLACES).write.parquet(f"{data}/places.parquet")
+    spark.createDataFrame([("Z", datetime.date(2014, 5, 3), 1, 1.0, 1.0, 1.0, None, 0, 0)], S.STORED_READINGS) \
+         .write.parquet(f"{data}/stored_readings.parquet")
+    counts = [job(spark, data).count() for job in STREAM_JOBS]
+    assert counts == ([0, 0, 0, 1, 1] if layout == "empty" else [8, 6, 8, 4, 4])
+    assert sorted(tuple(r) for r in streams.ingest_readings_stream(spark, data).collect()) == \
+        sorted(tuple(r) for r in jobs.ingest_readings(spark, data).collect())
+
+
+def test_preview_shows_the_first_messages_of_every_batch(spark):
+    work = fresh_dir(spark, "preview-test")
+    write_topic(spark, f"{work}/topic")
+    run_to_end(preview_stream(stream_records(spark, Topic(path=f"{work}/topic"), max_per_trigger=1), f"{work}/out",
+                              f"{work}/cp", n=2, trigger=ONCE, show=False))
+    shown = spark.read.parquet(f"{work}/out").select("batch_id", "offset").collect()
+    by_batch = {}
+    for r in shown:
+        by_batch.setdefault(r.batch_id, set()).add(r.offset)
+    assert sorted(map(sorted, by_batch.values())) == [[0, 1], [4, 5], [8, 9]]
+
+
 def test_replay_restart_publishes_each_line_once_in_file_order(spark):
-    from thermoflow.session import local_path
-    import os
     work = fresh_dir(spark, "replay-test")
-    root = local_path(f"{work}/split")
-    files = {"device=A/part-00000.csv": ["a1", "a2", "a3"], "B/part-00000.csv": ["b1", ""],
-             "C/part-00001.csv": ["c1"], "C/notes.txt": ["x"]}
-    for rel, lines in files.items():
-        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
-        with open(f"{root}/{rel}", "w") as fh:
-            fh.write("".join(x + "\n" for x in lines))
+    write_files(f"{work}/split", {"device=A/part-00000.csv": ["a1", "a2", "a3"], "B/part-00000.csv": ["b1", ""],
+                                  "C/part-00001.csv": ["c1"], "C/notes.txt": ["x"], "C/retry/part-00002.csv": ["deep"]})
     topic = Topic(path=f"{work}/topic")
-    q = replay_stream(spark, f"{work}/split", topic, f"{work}/cp", files_per_trigger=1, trigger=Trigger("1 second"))
-    q.processAllAvailable()
-    q.stop()
-    run_to_end([replay_stream(spark, f"{work}/split", topic, f"{work}/cp", files_per_trigger=1, trigger=ONCE)])
-    msgs = read_records(spark, topic).orderBy("partition", "offset").collect()
-    assert sorted((m.key, m.value) for m in msgs) == sorted(
-        [("A", "a1"), ("A", "a2"), ("A", "a3"), ("B", "b1"), ("B", ""), ("C", "c1")])
-    a = [m for m in msgs if m.key == "A"]
-    assert [m.value for m in a] == ["a1", "a2", "a3"] and len({m.partition for m in a}) == 1
-
-
-def test_folder_topic_offsets_continue_and_keys_stay_in_one_partition(spark):
-    topic = Topic(path=fresh_dir(spark, "publish-test"), partitions=3)
-    df = spark.createDataFrame([(i, f"k{i % 4}" if i % 5 else None) for i in range(40)], "i int, k string")
-    publish(df.orderBy("i"), topic, value=F.col("i").cast("string"), key=F.col("k"))
-    publish(df.orderBy("i"), topic, value=F.col("i").cast("string"), key=F.col("k"))
-    recs = read_records(spark, topic).collect()
-    assert len(recs) == 80
-    per_part = {}
-    for r in recs:
-        per_part.setdefault(r.partition, []).append(r.offset)
-    for offsets in per_part.values():
-        assert len(set(offsets)) == len(offsets)
-    for k in ("k1", "k2", "k3"):
-        keyed = sorted((r.offset, int(r.value)) for r in recs if r.key == k)
-        assert len({r.partition for r in recs if r.key == k}) == 1
-        first_half = [v for _, v in keyed[:len(keyed) // 2]]
-        assert first_half == sorted(first_half) == [v for _, v in keyed[len(keyed) // 2:]]
-
-
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_publish_keeps_every_row_of_a_large_sorted_batch(spark, adaptive):
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    start = lambda trigger: replay_stream(spark, f"{work}/split", topic, f"{work}/cp", files_per_trigger=1, trigger=trigger)
+    first = start(Trigger("1 second"))
+    first.processAllAvailable()
+    first.stop()
+    run_to_end(start(ONCE))
+    sent = read_messages(spark, topic).orderBy("key", "source", "line_no").collect()
+    assert [(m.key, m.value) for m in sent] == [("A", "a1"), ("A", "a2"), ("A", "a3"), ("B", "b1"), ("B", ""), ("C", "c1")]
+
+
+def test_hot_device_is_split_into_ordered_files_and_ids_come_back_unchanged(spark):
+    ids = ["7", " 7 ", "a/b", "50%", "x+y%20", "hot"]
+    data = [(i, ids[i] if i < 5 else "hot") for i in range(6000)]
+    records = spark.createDataFrame(data, "line_no long, _c2 string").repartition(5)
+    for i in set(range(17)) - {2}:
+        records = records.withColumn(f"_c{i}", F.col("line_no").cast("string"))
+    work = fresh_dir(spark, "hot-test")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        topic = Topic(path=fresh_dir(spark, "publish-large"))
-        df = spark.range(400_000).repartition(16).orderBy("id")
-        publish(df, topic, value=F.col("id").cast("string"), key=(F.col("id") % 7).cast("string"))
-        sent = read_records(spark, topic)
-        assert sent.select("value").distinct().count() == sent.count() == 400_000
-        assert sent.select("partition", "offset").distinct().count() == 400_000
-        earlier = F.lag(F.col("value").cast("long")).over(Window.partitionBy("key").orderBy("offset"))
-        assert sent.withColumn("earlier", earlier).where("cast(value as long) < earlier").count() == 0
+        write_split(records, f"{work}/split", {"device": "_c2"})
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    topic = Topic(path=f"{work}/topic")
+    run_to_end(replay_stream(spark, f"{work}/split", topic, f"{work}/cp", files_per_trigger=3, trigger=ONCE))
+    sent = read_messages(spark, topic)
+    assert {r.key for r in sent.select("key").distinct().collect()} == set(ids)
+    hot = sent.where("key = 'hot'").orderBy("source", "line_no").collect()
+    assert len({m.source for m in hot}) > 1
+    assert [int(m.value.split(",")[0]) for m in hot] == list(range(5, 6000))
+    # The order that the ingest goes by is the same.
+    order = replayed_records(sent.where("key = 'hot'")).orderBy("partition", "offset").collect()
+    assert [m.value for m in order] == [m.value for m in hot]
+
+
+def test_published_messages_keep_keys_and_order(spark):
+    topic = Topic(path=fresh_dir(spark, "publish-test"))
+    rows = [(None if i % 5 == 0 else "" if i % 5 == 1 else f"k{i % 4}", str(i), "f", i) for i in range(400)]
+    publish(spark.createDataFrame(rows, S.MESSAGE).repartition(7), topic)
+    assert [tuple(r) for r in read_messages(spark, topic).orderBy("line_no").collect()] == rows
+    assert read_messages(spark, Topic(path=fresh_dir(spark, "nothing"))).count() == 0
+
+
+EXPORTS = {"a.csv": ["run_date,site,icdid", "5/1/2014,s,7,1", "5/2/2014,s,7,2", '5/1/2014,"s, t",8,3\r'],
+           "b.csv": ["RUN_DATE", "5/1/2014,s,7,4", "5/1/2014,s,,5", "", "5/1/2014,s,7,6"]}
+
+
+def test_export_files_are_split_once_in_any_order(spark):
+    work = fresh_dir(spark, "exports-test")
+    start = lambda checkpoint: run_to_end(split_exports_stream(spark, f"{work}/in", "5/1/2014", f"{work}/split", f"{work}/{checkpoint}",
+                                                               files_per_trigger=1, trigger=ONCE))
+    content = lambda: {(r.device, r.src_file, r._c1, r._c3)
+                       for r in read_split(spark, f"{work}/split", ["device", "src_file"]).collect()}
+    write_files(f"{work}/in", {"b.csv": EXPORTS["b.csv"]})
+    start("cp")
+    assert content() == {("7", "b.csv", "s", "4"), ("7", "b.csv", "s", "6")}
+    write_files(f"{work}/in", {"a.csv": EXPORTS["a.csv"]})
+    everything = {("7", "b.csv", "s", "4"), ("7", "b.csv", "s", "6"), ("7", "a.csv", "s", "1"), ("8", "a.csv", "s, t", "3")}
+    for checkpoint in ("cp", "cp", "new"):     # new files, a restart, and a run from the start
+        start(checkpoint)
+        assert content() == everything
+        assert read_split(spark, f"{work}/split", ["device", "src_file"]).count() == 4
+
+
+def test_arriving_exports_add_up_to_the_split_of_the_day(spark, sf_dir):
+    arrived = streams.split_arriving_exports(spark, sf_dir)
+    assert {r.src_file for r in arrived.collect()} <= {r.src_file for r in jobs.history(spark, sf_dir).select("src_file").distinct().collect()}
+    total = arrived.groupBy("device").agg(F.sum("n_records").alias("n_records"))
+    assert sorted(tuple(r) for r in total.collect()) == sorted(tuple(r) for r in jobs.prepare_day(spark, sf_dir).collect())

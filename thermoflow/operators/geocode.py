@@ -30,11 +30,11 @@ class PlaceIndex:
         cells = cell_columns(F.col("lat"), F.col("lon"), size)
         own = places.select(F.col("place_id").alias("_pid"), F.col("lat").alias("_plat"),
                             F.col("lon").alias("_plon"), F.col("formatted_address").alias("_paddr"),
-                            *[c.alias(n) for c, n in zip(cells, _CELLS)]).where(F.col("_cx").isNotNull())
+                            F.col("region").alias("_pregion"), *[c.alias(n) for c, n in zip(cells, _CELLS)]).where(F.col("_cx").isNotNull())
         shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                            for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)])
         copied = (own.select("*", F.explode(shifts).alias("_d"))
-                     .select("_pid", "_plat", "_plon", "_paddr",
+                     .select("_pid", "_plat", "_plon", "_paddr", "_pregion",
                              (F.col("_cx") + F.col("_d.dx")).alias("_cx"),
                              (F.col("_cy") + F.col("_d.dy")).alias("_cy"),
                              (F.col("_cz") + F.col("_d.dz")).alias("_cz")))
@@ -57,17 +57,21 @@ class PlaceIndex:
                       .select(*cols, F.col("_pid").alias("place_id"),
                               F.col("_paddr").alias("formatted_address"), "distance_km"))
 
-    def nearest(self, df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    def nearest(self, df: DataFrame, lat: str = "lat", lon: str = "lon", region: bool = False) -> DataFrame:
         """`df` plus `place_id` and `state` (the nearest place's address) per row, NULL when none is in range.
 
+        With `region`, the nearest place's region follows as `region`.
+
         Each row meets the places around its cell as one array and picks the nearest there,
         so with broadcast places the rows of `df` are not shuffled.
         """
-        place = F.struct("_pid", "_plat", "_plon", "_paddr")
+        place = F.struct("_pid", "_plat", "_plon", "_paddr", *(["_pregion"] if region else []))
         around = self.cells.groupBy(*_CELLS).agg(F.collect_list(place).alias("_places"))
         ranked = F.transform("_places", lambda p: F.struct(
             F.round(haversine_km(F.col(lat), F.col(lon), p["_plat"], p["_plon"]), 6).alias("d"),
-            p["_pid"].alias("id"), p["_paddr"].alias("addr")))
+            p["_pid"].alias("id"), p["_paddr"].alias("addr"),
+            *([p["_pregion"].alias("region")] if region else [])))
         best = F.array_min(F.filter(ranked, lambda c: c["d"] <= F.lit(self.max_km)))
         joined = self._point_cells(df, lat, lon).join(around, _CELLS, "left").select(*df.columns, best.alias("_best"))
-        return joined.select(*df.columns, F.col("_best.id").alias("place_id"), F.col("_best.addr").alias("state"))
+        return joined.select(*df.columns, F.col("_best.id").alias("place_id"), F.col("_best.addr").alias("state"),
+                             *([F.col("_best.region").alias("region")] if region else []))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from .. import schemas as S
 from ..functions import field, field_count, parse_date, parse_measure, split_fields
 from ..functions.numbers import truncate_toward_zero
+from ..sources.history import csv_record
 
 READING_NUMBERS = ["runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon"]
 
@@ -36,8 +37,25 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
     fields = split_fields(F.coalesce(F.col(line_col), F.lit("")))
     staged = df.select(*keep, fields.alias("_fields"))
     f = F.col("_fields")
-    texts = staged.select(*keep, field_count(f).alias("_n_fields"),
-                          *[field(f, i).alias(name) for name, i in _TEXTS.items()])
+    return _typed(staged.select(*keep, field_count(f).alias("_n_fields"),
+                                *[field(f, i).alias(name) for name, i in _TEXTS.items()]), keep)
+
+
+def parse_quoted(df: DataFrame, line_col: str, keep: list[str] | None = None) -> DataFrame:
+    """Like `parse_lines`, but read `line_col` as a CSV record, minding quotes.
+
+    In a line without any comma, tabs separate the fields.  Fields past the 17th are ignored;
+    missing ones are unreadable numbers, so a short record is a `bad_number`.
+    """
+    keep = list(df.columns) if keep is None else keep
+    record = F.when(F.col(line_col).contains(","), csv_record(F.col(line_col))).otherwise(csv_record(F.col(line_col), sep="\t"))
+    staged = df.select(*keep, F.inline(F.array(record)))
+    return _typed(staged.select(*keep, F.lit(S.MIN_FIELDS).alias("_n_fields"),
+                                *[F.col(f"_c{i}").alias(name) for name, i in _TEXTS.items()]), keep)
+
+
+def _typed(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """Readings and reasons from the fields' texts."""
     values = texts.select(
         *keep, "_n_fields", "icdid",
         parse_date(F.col("_t_date")).alias("rundate"),
@@ -64,7 +82,7 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
 
 def with_key_check(parsed: DataFrame) -> DataFrame:
     """Mark accepted readings without a usable key (empty device id or no date) as `missing_key`."""
-    missing = F.col("reason").isNull() & ((F.col("icdid") == "") | F.col("rundate").isNull())
+    missing = F.col("reason").isNull() & (F.col("icdid").isNull() | (F.col("icdid") == "") | F.col("rundate").isNull())
     return parsed.withColumn("reason", F.when(missing, F.lit(S.MISSING_KEY)).otherwise(F.col("reason")))
 
 

@@ -26,16 +26,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
              .select(*df.columns)
 
 
-def merge_keyed(existing: DataFrame, batch: DataFrame, keys: list[str], order: list[str],
-                batch_wins: bool = False) -> DataFrame:
+def merge_keyed(existing: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Merge `batch` into `existing`: per key the row with the highest order wins whole.
 
-    On an exact tie the batch row wins.  With `batch_wins` every batch row beats
-    the existing row of its key (last write wins, as a key-value store does) and
-    the order only ranks rows within the batch.
+    On an exact tie the batch row wins.
     """
     columns = existing.columns
     both = (existing.select(*columns, F.lit(0).alias(_TIE))
                     .unionByName(batch.select(*columns, F.lit(1).alias(_TIE))))
-    rank = [_TIE, *order] if batch_wins else [*order, _TIE]
-    return latest_per_key(both, keys, rank).select(*columns)
+    return latest_per_key(both, keys, [*order, _TIE]).select(*columns)

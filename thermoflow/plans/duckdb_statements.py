@@ -263,3 +263,61 @@ WITH {_SELECTED_FILES}
 SELECT regexp_replace(regexp_extract(path, '^/landing/split/2014-05-01/([^/]+)/', 1), '^device=', '') AS key,
        line AS value
 FROM s"""
+
+# Day by day: every device's days from its first reading to the last date, less those it has readings for.
+DEVICE_OUTAGES_SQL = """
+WITH r AS (SELECT DISTINCT icdid, rundate, state FROM stored_readings WHERE rundate <= DATE '2014-08-31'),
+days AS (SELECT icdid, CAST(unnest(generate_series(min(rundate), DATE '2014-08-31', INTERVAL 1 DAY)) AS DATE) AS day
+         FROM r GROUP BY icdid),
+missing AS (SELECT d.icdid, d.day, row_number() OVER (PARTITION BY d.icdid ORDER BY d.day) AS n
+            FROM days d ANTI JOIN r ON r.icdid = d.icdid AND r.rundate = d.day),
+runs AS (SELECT icdid, min(day) AS first_missing, max(day) AS last_missing, CAST(count(*) AS INTEGER) AS n_days
+         FROM missing GROUP BY icdid, day - CAST(n AS INTEGER))
+SELECT runs.*, last_missing = DATE '2014-08-31' AS ongoing, r.state
+FROM runs JOIN r ON r.icdid = runs.icdid AND r.rundate = first_missing - 1"""
+
+RECONCILED_TABLE_SQL = f"""
+WITH expected AS ({BACKFILLED_TABLE_SQL}),
+j AS (SELECT coalesce(e.icdid, s.icdid) AS icdid, coalesce(e.rundate, s.rundate) AS rundate,
+             e.icdid IS NULL AS surplus, s.icdid IS NULL AS missing,
+             list_filter([CASE WHEN e.runtime IS DISTINCT FROM s.runtime THEN 'runtime' END,
+                          CASE WHEN e.current_used IS DISTINCT FROM s.current_used THEN 'current_used' END,
+                          CASE WHEN e.deltat IS DISTINCT FROM s.deltat THEN 'deltat' END,
+                          CASE WHEN e.kw_dt_seer_by_dd_sqft IS DISTINCT FROM s.kw_dt_seer_by_dd_sqft
+                               THEN 'kw_dt_seer_by_dd_sqft' END,
+                          CASE WHEN e.state IS DISTINCT FROM s.state THEN 'state' END], lambda x: x IS NOT NULL) AS changed
+      FROM expected e FULL JOIN stored_readings s ON e.icdid = s.icdid AND e.rundate = s.rundate)
+SELECT icdid, rundate, CASE WHEN surplus THEN 'surplus' WHEN missing THEN 'missing' ELSE 'different' END AS status,
+       CASE WHEN surplus OR missing THEN []::VARCHAR[] ELSE changed END AS differing
+FROM j WHERE surplus OR missing OR len(changed) > 0"""
+
+REGION_DAY_USAGE_SQL = f"""
+WITH {_PARSED_TOPIC},
+located AS (
+  SELECT n.*, (SELECT pl.region FROM places pl
+               WHERE isfinite(n.lat) AND isfinite(n.lon)
+                 AND {_haversine('n.lat', 'n.lon', 'pl.lat', 'pl.lon')} <= 25
+               ORDER BY {_haversine('n.lat', 'n.lon', 'pl.lat', 'pl.lon')}, pl.place_id LIMIT 1) AS region
+  FROM newest n)
+SELECT region, rundate, count(*) AS n_devices, CAST(sum(runtime) AS DECIMAL(38, 0)) AS total_runtime,
+       median(current_used) FILTER (isfinite(current_used)) AS median_current_used,
+       median(kw_dt_seer_by_dd_sqft) FILTER (isfinite(kw_dt_seer_by_dd_sqft)) AS median_kw_index
+FROM located GROUP BY region, rundate"""
+
+# The table after every batch day, built anew from all rows up to that day.
+KEYED_TABLE_VERSIONS_SQL = f"""
+WITH {_PARSED_TOPIC},
+incoming AS (SELECT DISTINCT p.icdid, p.rundate, p.partition AS part, p."offset" AS pos, CAST(m.timestamp AS DATE) AS day
+             FROM p JOIN topic_messages m ON m.topic = 'hvac-raw' AND m.partition = p.partition AND m."offset" = p."offset"
+             WHERE p.reason IS NULL),
+versions AS (SELECT day, row_number() OVER (ORDER BY day) AS version FROM (SELECT DISTINCT day FROM incoming)
+             UNION ALL SELECT NULL, 0),
+all_rows AS (SELECT icdid, rundate, src_partition AS part, src_offset AS pos, 0 AS version FROM stored_readings
+             UNION ALL SELECT icdid, rundate, part, pos, version FROM incoming JOIN versions USING (day)),
+tables AS (SELECT v.version, v.day, r.icdid, r.rundate, r.version AS written
+           FROM versions v JOIN all_rows r ON r.version <= v.version
+           QUALIFY row_number() OVER (PARTITION BY v.version, r.icdid, r.rundate
+                                      ORDER BY r.part DESC, r.pos DESC, r.version DESC) = 1)
+SELECT CAST(version AS INTEGER) AS version, day AS batch_day, rundate, count(*) AS n_rows,
+       count(*) FILTER (written = version) AS n_changed
+FROM tables GROUP BY ALL HAVING n_changed > 0"""

@@ -10,6 +10,8 @@ read back.  The parameters below are the defaults of the jobs.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .. import schemas as S
@@ -18,22 +20,30 @@ from ..functions import (date_parts, epoch_millis, epoch_seconds, epoch_text_to_
                          split_fields, truncate_runtime)
 from ..operators import history as H
 from ..operators.geocode import PlaceIndex
-from ..operators.readings import enumerate_fields, field_profile, outcome_counts, parse_lines, with_key_check
+from ..operators.medians import medians
+from ..operators.outages import device_outages
+from ..operators.readings import (enumerate_fields, field_profile, outcome_counts, parse_lines, parse_quoted,
+                                  with_key_check)
+from ..operators.reconcile import differences
 from ..operators.split import directory_counts, write_split
 from ..operators.upsert import latest_per_key
-from ..session import fresh_dir, read_table
+from ..operators.versions import table_versions
+from ..session import fresh_dir, read_table, stored
 from ..sources.files import part_file_lines, part_file_sizes
 from ..sources.history import parse_csv_lines
 from ..sources.keyed_table import KeyedTable
-from ..sources.topic import TELEMETRY_TOPIC, Topic, dedupe_records, message_payload, publish, read_records
-from .ingest import INGEST_OUTCOMES, STORED_COLUMNS, locate_batch, parse_records, readings_of, rejects_of
+from ..sources.topic import TELEMETRY_TOPIC, Topic, dedupe_records, message_payload, publish, read_messages
+from .ingest import (INGEST_OUTCOMES, STORED_COLUMNS, distinct_rejects, ingest_records, locate_batch, parse_records,
+                     readings_of)
 
 # Defaults: the day split out of the history, the device looked up, the split
-# folder replayed, and the search radius of the place lookup.
+# folder replayed, the search radius of the place lookup, and the last day on which
+# outages count.
 DAY = "5/1/2014"
 DEVICE = "0000000042"
 SPLIT_ROOT = "/landing/split/2014-05-01"
 MAX_KM = 25.0
+AS_OF = datetime.date(2014, 8, 31)
 
 READING_COLUMNS = ["line_no", "rundate", "icdid", "runtime", "current_used", "deltat",
                    "kw_dt_seer_by_dd_sqft", "lat", "lon"]
@@ -50,8 +60,8 @@ def telemetry_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_of_table(data_dir: str) -> Topic:
-    """The topic records table seen as a folder topic (for batch and stream reads)."""
-    return Topic(name=TELEMETRY_TOPIC, path=data_dir, options={"pathGlobFilter": "topic_messages.parquet"})
+    """The table of topic records, one file or a folder of part files, as a topic to stream from."""
+    return Topic(name=TELEMETRY_TOPIC, path=f"{data_dir.rstrip('/')}/topic_messages.parquet")
 
 
 def place_index(spark: SparkSession, data_dir: str, max_km: float = MAX_KM) -> PlaceIndex:
@@ -232,52 +242,118 @@ def device_readings_lookup(spark, data_dir, device: str = DEVICE):
     return stored_readings(spark, data_dir).where(F.col("icdid") == F.lit(device))
 
 
-def new_keyed_table(spark, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, S.STORED_READINGS, S.READING_KEY, S.TOPIC_ORDER)
+def outages(spark, data_dir, as_of: datetime.date = AS_OF):
+    """Every period in which a device sent no reading, up to `as_of`."""
+    return device_outages(stored_readings(spark, data_dir), as_of)
+
+
+def readings_table(path: str) -> KeyedTable:
+    """The keyed readings table at `path`, one row per device and day."""
+    return KeyedTable(path, S.STORED_READINGS, tuple(S.READING_KEY), tuple(S.TOPIC_ORDER), partition="rundate")
 
 
-def _table_from_stored(spark, data_dir, label: str) -> KeyedTable:
-    table = new_keyed_table(spark, fresh_dir(spark, label))
-    table.create(stored_readings(spark, data_dir))
+def table_from_stored(spark, data_dir, path: str) -> KeyedTable:
+    """A keyed table at `path` that starts with the stored readings."""
+    table = readings_table(path)
+    table.create(latest_per_key(stored_readings(spark, data_dir), S.READING_KEY, S.TOPIC_ORDER))
     return table
 
 
-def write_rejects(parsed: DataFrame, path: str) -> None:
-    """Rejected records, one per distinct (partition, offset), with their reason."""
-    rejects_of(parsed).dropDuplicates(["partition", "offset"]).write.mode("errorifexists").parquet(path)
+def _ingested(spark, data_dir, label: str, places: PlaceIndex | None) -> DataFrame:
+    work = fresh_dir(spark, label)
+    table = table_from_stored(spark, data_dir, f"{work}/table")
+    ingest_records(telemetry_records(spark, data_dir), table, places, work)
+    return table.scan(spark)
 
 
 def keyed_upsert(spark, data_dir):
-    table = _table_from_stored(spark, data_dir, "keyed-upsert")
-    parsed = parse_records(telemetry_records(spark, data_dir))
-    write_rejects(parsed, f"{table.root}-rejects")
-    table.upsert(locate_batch(readings_of(parsed), None))
-    return table.scan()
+    return _ingested(spark, data_dir, "keyed-upsert", None)
 
 
 def ingest_readings(spark, data_dir, max_km: float = MAX_KM):
-    table = _table_from_stored(spark, data_dir, "ingest")
-    parsed = parse_records(telemetry_records(spark, data_dir))
-    write_rejects(parsed, f"{table.root}-rejects")
-    table.upsert(locate_batch(readings_of(parsed), place_index(spark, data_dir, max_km)))
-    return table.scan()
+    return _ingested(spark, data_dir, "ingest", place_index(spark, data_dir, max_km))
+
+
+def keyed_table_versions(spark, data_dir):
+    """Rows and changed rows per date, if each day's records were upserted as one batch."""
+    parsed = parse_records(telemetry_records(spark, data_dir), keep=("timestamp",))
+    epoch_day = F.floor(F.unix_seconds("timestamp") / 86400).cast("int")
+    incoming = readings_of(parsed).select(*S.READING_KEY, F.date_from_unix_date(epoch_day).alias("batch_day"),
+                                          F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
+    return table_versions(stored_readings(spark, data_dir), incoming, S.READING_KEY, S.TOPIC_ORDER, "batch_day", "rundate")
+
+
+def recover_rejects(spark, data_dir, max_km: float = MAX_KM):
+    """Read the ingest's rejects again, minding quotes and tabs, and upsert those that are readings after all.
+
+    The rejects that remain are written with their value and reason.  Returns every
+    reject with the reading found in it, if any.
+    """
+    work = fresh_dir(spark, "recover")
+    rejects = distinct_rejects(parse_records(telemetry_records(spark, data_dir)))
+    reread = with_key_check(parse_quoted(rejects.withColumnRenamed("reason", "first_reason"), "value"))
+    found = F.col("reason").isNull()
+    reading = ["icdid", "rundate", "runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon"]
+    read = reread.select("partition", "offset", "value", F.col("first_reason").alias("reason"), found.alias("recovered"),
+                         *[F.when(found, F.col(c)).alias(c) for c in reading])
+    place_index(spark, data_dir, max_km).nearest(read).write.parquet(f"{work}/reread")
+    located = spark.read.parquet(f"{work}/reread")
+    (located.where(~F.col("recovered")).select("partition", "offset", "value", "reason")
+            .write.mode("errorifexists").parquet(f"{work}/rejects"))
+    recovered = located.where("recovered").select(
+        *[c for c in STORED_COLUMNS if not c.startswith("src_")],
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
+    table_from_stored(spark, data_dir, f"{work}/table").upsert(latest_per_key(recovered, S.READING_KEY, S.TOPIC_ORDER))
+    return located.select("partition", "offset", "reason", "recovered",
+                          *[c for c in STORED_COLUMNS if not c.startswith("src_")])
+
+
+def region_day_usage(spark, data_dir, max_km: float = MAX_KM):
+    """Devices, total runtime and median consumption per region and day.
+
+    Readings without a place in range and places without a region form the NULL region.
+    """
+    readings = locate_batch(readings_of(parse_records(telemetry_records(spark, data_dir))),
+                            place_index(spark, data_dir, max_km), region=True)
+    located = stored(readings, "usage")
+    group = ["region", "rundate"]
+    totals = located.groupBy(*group).agg(F.count("*").alias("n_devices"),
+                                         F.sum(F.col("runtime").cast("decimal(28,0)")).alias("total_runtime"))
+    middles = medians(located, group, ["current_used", "kw_dt_seer_by_dd_sqft"])
+    same = totals["region"].eqNullSafe(middles["region"]) & (totals["rundate"] == middles["rundate"])
+    return totals.join(middles, same, "left").select(
+        totals["region"], totals["rundate"], "n_devices", "total_runtime",
+        F.col("current_used").alias("median_current_used"), F.col("kw_dt_seer_by_dd_sqft").alias("median_kw_index"))
+
+
+def _keyed_history(spark, data_dir):
+    return with_key_check(parse_lines(history(spark, data_dir).select("line_no", "line")))
+
+
+def newest_history_readings(spark, data_dir, max_km: float = MAX_KM):
+    """Located readings of the history, from the last line of each device and day."""
+    readings = _keyed_history(spark, data_dir).where(F.col("reason").isNull()).select(
+        *S.READING_KEY, "runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon", "line_no")
+    located = place_index(spark, data_dir, max_km).nearest(latest_per_key(readings, S.READING_KEY, ["line_no"]))
+    return located.select(*[c for c in STORED_COLUMNS if not c.startswith("src_")], "line_no")
 
 
 def backfill_from_history(spark, data_dir, max_km: float = MAX_KM):
     """Keyed readings straight from the history: newest line per key wins, rejects written aside."""
     out = fresh_dir(spark, "backfill")
-    parsed = with_key_check(parse_lines(history(spark, data_dir).select("line_no", "line")))
-    parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason") \
-          .write.mode("errorifexists").parquet(f"{out}/rejects")
-    readings = parsed.where(F.col("reason").isNull()).select(
-        *S.READING_KEY, "runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon", "line_no")
-    newest = latest_per_key(readings, S.READING_KEY, ["line_no"])
-    located = place_index(spark, data_dir, max_km).nearest(newest)
-    columns = [c for c in STORED_COLUMNS if not c.startswith("src_")] + ["line_no"]
-    located.select(*columns).write.mode("errorifexists").parquet(f"{out}/table")
+    (_keyed_history(spark, data_dir).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+        .write.mode("errorifexists").parquet(f"{out}/rejects"))
+    newest_history_readings(spark, data_dir, max_km).write.mode("errorifexists").parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
 
 
+def reconcile_table_with_history(spark, data_dir, max_km: float = MAX_KM):
+    """Device days on which the stored readings disagree with the history export."""
+    stored_rows = latest_per_key(stored_readings(spark, data_dir), S.READING_KEY, S.TOPIC_ORDER)
+    return differences(newest_history_readings(spark, data_dir, max_km), stored_rows, S.READING_KEY,
+                       ["runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "state"])
+
+
 def keyed_table_scan(spark, data_dir):
     return stored_readings(spark, data_dir)
 
@@ -291,10 +367,9 @@ def line_scan(spark, data_dir, root: str = SPLIT_ROOT):
     return part_file_lines(read_table(spark, data_dir, "device_file_lines"), root)
 
 
-def _split_and_count(spark, records: DataFrame, dirs: dict[str, str], label: str,
-                     one_file_per_dir: bool = False) -> DataFrame:
+def _split_and_count(spark, records: DataFrame, dirs: dict[str, str], label: str) -> DataFrame:
     root = fresh_dir(spark, label)
-    write_split(records, root, dirs, one_file_per_dir=one_file_per_dir)
+    write_split(records, root, dirs)
     return directory_counts(spark, root, list(dirs))
 
 
@@ -302,26 +377,31 @@ def split_by_device(spark, data_dir):
     return _split_and_count(spark, history_records(spark, data_dir), {"device": "_c2"}, "split-device")
 
 
+def day_records(spark, data_dir, day: str = DAY):
+    """The history's records of one day, without header rows."""
+    return H.filter_day(H.drop_header_rows(history_records(spark, data_dir)), day)
+
+
 def prepare_day(spark, data_dir, day: str = DAY):
-    kept = H.filter_day(H.drop_header_rows(history_records(spark, data_dir)), day)
-    return _split_and_count(spark, kept, {"device": "_c2"}, "prepare-day", one_file_per_dir=True)
+    return _split_and_count(spark, day_records(spark, data_dir, day), {"device": "_c2"}, "prepare-day")
 
 
 def split_history_by_day(spark, data_dir):
     kept = H.drop_header_rows(history_records(spark, data_dir))
-    return _split_and_count(spark, kept, {"day_text": "_c0", "device": "_c2"}, "split-days",
-                            one_file_per_dir=True)
+    return _split_and_count(spark, kept, {"day_text": "_c0", "device": "_c2"}, "split-days")
 
 
 # -- publishing -----------------------------------------------------------------
+def _published(spark, data_dir, label: str, key) -> DataFrame:
+    topic = Topic(path=fresh_dir(spark, label))
+    publish(history(spark, data_dir).select(key.alias("key"), F.col("line").alias("value"),
+                                            F.col("src_file").alias("source"), "line_no"), topic)
+    return read_messages(spark, topic).select("key", "value")
+
+
 def topic_publish(spark, data_dir):
-    topic = Topic(name=TELEMETRY_TOPIC, path=fresh_dir(spark, "topic"))
-    publish(history(spark, data_dir), topic, value=F.col("line"))
-    return read_records(spark, topic).select("key", "value")
+    return _published(spark, data_dir, "topic", F.lit(None).cast("string"))
 
 
 def topic_publish_keyed(spark, data_dir):
-    topic = Topic(name=TELEMETRY_TOPIC, path=fresh_dir(spark, "topic-keyed"))
-    key = field(split_fields(F.col("line")), S.FIELD_ICDID)
-    publish(history(spark, data_dir).orderBy("line_no"), topic, value=F.col("line"), key=key)
-    return read_records(spark, topic).select("key", "value")
+    return _published(spark, data_dir, "topic-keyed", field(split_fields(F.col("line")), S.FIELD_ICDID))

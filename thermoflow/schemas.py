@@ -29,6 +29,9 @@ def csv_schema(width: int = HISTORY_WIDTH) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
 
 
+# What a text scan gives.
+TEXT = T.StructType([T.StructField("value", T.StringType())])
+
 HISTORY_LINES = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("src_file", T.StringType()),
@@ -44,6 +47,14 @@ TOPIC_RECORD = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+# A message to publish: the place of its line, (source, line_no), gives the order within a key.
+MESSAGE = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+])
+
 FILE_LINES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -58,6 +69,23 @@ PLACES = T.StructType([
     T.StructField("region", T.StringType()),
 ])
 
+# Typed readings as a stateless parse delivers them, with the position of their record.
+PARSED_READINGS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("rundate", T.DateType()),
+    T.StructField("icdid", T.StringType()),
+    T.StructField("runtime", T.LongType()),
+    T.StructField("current_used", T.DoubleType()),
+    T.StructField("deltat", T.DoubleType()),
+    T.StructField("kw_dt_seer_by_dd_sqft", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+])
+
+# Previewed messages of a stream with the number of their micro-batch.
+PREVIEW = T.StructType([T.StructField("batch_id", T.LongType()), *[TOPIC_RECORD[c] for c in ("partition", "offset", "key", "value")]])
+
 # The keyed readings table: key (icdid, rundate), order (src_partition, src_offset).
 STORED_READINGS = T.StructType([
     T.StructField("icdid", T.StringType()),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from . import schemas
 
@@ -45,19 +47,50 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing folder below the shared folder, unique per call."""
-    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    return path
+def fresh_dir(spark: SparkSession, label: str, below: str | None = None) -> str:
+    """A new, not yet existing folder below `below` (default: the shared folder), unique per call."""
+    return f"{(below or shared_dir(spark)).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of `path`, or None when it lives elsewhere."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def complete_below(spark: SparkSession, path: str) -> str | None:
+    """A completely written folder directly below `path`, if there is one."""
+    fs, pattern = _file_system(spark, f"{path.rstrip('/')}/*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def written_once(spark: SparkSession, place: str, write: Callable[[str], None]) -> str:
+    """The folder below `place` that `write(folder)` has completely written, now or in an earlier run."""
+    done = complete_below(spark, place)
+    if done is None:
+        done = fresh_dir(spark, "data", below=place)
+        write(done)
+    return done
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a work folder; only for folders that the calling function has itself just made."""
+    fs, target = _file_system(spark, path)
+    fs.delete(target, True)
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a job wrote to `path` as Parquet; no rows if it had nothing to write."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to the shared folder and read it back, so that several steps can read it without computing it again."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,170 +1,79 @@
-"""A keyed table on Parquet with partition-level copy-on-write upserts.
-
-Rows are spread over partitions by a partition expression (reading dates by
-default).  An upsert reads only the partitions its batch touches, merges them
-with the batch (the row with the highest order per key wins, see
-`operators.upsert`), writes the merged partitions into a new folder, and then
-publishes a new manifest naming the folder of every partition.  Paths being
-read are never overwritten; a job that dies before the manifest is written
-leaves the previous version in force, so replaying the batch is safe.
-
-Manifests are small JSON files `_manifest/<version>.json` created with
-overwrite disabled, which also refuses a second concurrent writer.  A
-deployment with a Cassandra cluster writes through the connector instead
+"""The keyed readings table: Parquet files in one folder per partition value.
+
+An upsert reads only the partitions that its batch touches, keeps the row with
+the highest order of every key (see `operators.upsert`), writes the merged rows
+aside and then lets Spark overwrite just those partitions.  Since the order
+columns stay with each row, applying a batch again changes nothing.  There may
+be one writer at a time.
+
+A deployment with a Cassandra cluster writes through the connector instead
 (`upsert_to_connector`), where an insert is itself an upsert by key.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.upsert import merge_keyed
-
-_PART = "_part"
-
-
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+from ..session import complete_below, fresh_dir, read_output, remove_dir
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """Versioned keyed table at `root`.
+    """Table at `path`: `keys` identify a row, `order` says which row is newest.
 
-    `keys` identify a row, `order` columns decide which row is newest, and
-    `partition` maps a row to the folder it is stored in; it must be a function
-    of the key columns, so one key never spans two partitions.
+    `partition` is the key column whose values name the folders.  It must have few
+    values per batch, such as reading dates.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                 order: list[str], partition: Column | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.order = list(order)
-        self.partition = partition if partition is not None else F.date_format(F.col(keys[-1]), "yyyyMMdd")
-
-    # -- manifests ---------------------------------------------------------
-    def _manifest_dir(self) -> str:
-        return f"{self.root}/_manifest"
-
-    def versions(self) -> list[int]:
-        fs, path = _jvm_fs(self.spark, self._manifest_dir())
-        if not fs.exists(path):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def manifest(self, version: int | None = None) -> dict:
-        found = self.versions()
-        if not found:
-            return {"version": -1, "partitions": {}, "applied": {}}
-        version = found[-1] if version is None else version
-        fs, path = _jvm_fs(self.spark, f"{self._manifest_dir()}/{version:08d}.json")
-        stream = fs.open(path)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = "".join(iter(reader.readLine, None))
-        finally:
-            stream.close()
-        return json.loads(text)
-
-    def _publish(self, manifest: dict) -> None:
-        fs, path = _jvm_fs(self.spark, f"{self._manifest_dir()}/{manifest['version']:08d}.json")
-        out = fs.create(path, False)
-        try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-
-    def exists(self) -> bool:
-        return bool(self.versions())
-
-    # -- reading -----------------------------------------------------------
-    def _read_dirs(self, dirs: list[str]) -> DataFrame:
-        if not dirs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*dirs)
-
-    def scan(self, version: int | None = None) -> DataFrame:
-        """Every row of the table (of `version`, default the latest) once."""
-        parts = self.manifest(version)["partitions"]
-        return self._read_dirs([f"{self.root}/{d}" for d in parts.values()])
-
-    # -- writing -----------------------------------------------------------
-    def _write_version(self, rows: DataFrame, base: dict, tag: str | None) -> dict:
-        version = base["version"] + 1
-        folder = f"data/v={version:08d}-{uuid.uuid4().hex[:8]}"
-        # Range partitioning keeps each partition in few files, sorted by key,
-        # so lookups by key skip row groups by their statistics.
-        (rows.select(*[f.name for f in self.schema.fields], self.partition.alias(_PART))
-             .repartitionByRange(_PART, *self.keys)
-             .sortWithinPartitions(_PART, *self.keys)
-             .write.mode("errorifexists")
-             # A version folder is invisible until its manifest is published, so
-             # committing files as tasks finish (committer v2) is safe here.
-             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-             .partitionBy(_PART).parquet(f"{self.root}/{folder}"))
-        fs, path = _jvm_fs(self.spark, f"{self.root}/{folder}")
-        written = {}
-        if fs.exists(path):
-            for status in fs.listStatus(path):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{_PART}="):
-                    written[name[len(_PART) + 1:]] = f"{folder}/{name}"
-        applied = dict(base.get("applied", {}))
-        if tag is not None:
-            stream, _, number = tag.rpartition("#")
-            applied[stream] = int(number)
-        manifest = {"version": version, "partitions": dict(base["partitions"]), "applied": applied}
-        return manifest, written
+    path: str
+    schema: T.StructType
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    partition: str
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """Every row of the table once; none before the first write."""
+        return read_output(spark, self.path, self.schema)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        # Ranges of keys keep a partition in few files, sorted so that lookups by key skip row groups.
+        others = [k for k in self.keys if k != self.partition]
+        (rows.repartitionByRange(self.partition, *others).sortWithinPartitions(self.partition, *others)
+             .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.partition).parquet(self.path))
 
     def create(self, rows: DataFrame) -> None:
-        """Create the table from `rows` (one row per key); fails if it exists."""
-        if self.exists():
-            raise FileExistsError(f"keyed table already exists at {self.root}")
-        manifest, written = self._write_version(rows, {"version": -1, "partitions": {}}, None)
-        manifest["partitions"].update(written)
-        self._publish(manifest)
-
-    def upsert(self, batch: DataFrame, batch_wins: bool = False, tag: str | None = None) -> bool:
-        """Merge `batch` into the table; returns False when `tag` was applied before.
-
-        Rows of the touched partitions are merged with the batch so that each key
-        keeps its row with the highest order, the batch winning exact ties (or
-        every comparison, with `batch_wins`).  Untouched partitions are reused.
-        A tag is `<stream>#<batch number>`.  The table remembers the last number of
-        each stream, whose batches come in order.
+        """Write `rows` (one per key) as a new table; fails if there is one."""
+        self._write(rows.select(*self.schema.names), "errorifexists")
+
+    def upsert(self, batch: DataFrame, staging: str | None = None) -> None:
+        """Merge `batch` into the table; on an exact tie of the order the batch row wins.
+
+        `staging` names the folder below which the merged rows are written first.  A
+        caller that may have to repeat a batch gives the same folder again: if an attempt
+        stopped while partitions were being replaced, its merged rows are complete there
+        and are used.
         """
-        base = self.manifest()
-        if tag is not None:
-            stream, _, number = tag.rpartition("#")
-            if int(number) <= base.get("applied", {}).get(stream, -1):
-                return False
-        # The batch feeds three jobs (its partition list, the range sample and
-        # the write); keep it rather than recompute its lineage each time.
-        batch = batch.select(*[f.name for f in self.schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Partition values of one batch are few (reading dates), so listing them is cheap.
-            touched = [r[0] for r in batch.select(self.partition.alias(_PART)).distinct().collect()]
-            if not touched:
-                return True
-            current = self._read_dirs([f"{self.root}/{base['partitions'][p]}"
-                                       for p in touched if p in base["partitions"]])
-            merged = merge_keyed(current, batch, self.keys, self.order, batch_wins=batch_wins)
-            manifest, written = self._write_version(merged, base, tag)
-            manifest["partitions"].update(written)
-            self._publish(manifest)
-            return True
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        merged = complete_below(spark, staging) if staging else None
+        made = None
+        if merged is None:
+            made = merged = fresh_dir(spark, "merged", below=staging)
+            # The batch is read twice, for its partition values and for the merge.
+            batch = batch.select(*self.schema.names).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                touched = [r[0] for r in batch.select(self.partition).distinct().collect()]
+                current = self.scan(spark).where(F.col(self.partition).isin(touched))
+                merge_keyed(current, batch, list(self.keys), list(self.order)).write.parquet(merged)
+            finally:
+                batch.unpersist()
+        self._write(spark.read.schema(self.schema).parquet(merged), "overwrite")
+        if made:
+            remove_dir(spark, made)
 
 
 def upsert_to_connector(batch: DataFrame, fmt: str, options: dict) -> None:

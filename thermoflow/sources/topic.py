@@ -1,36 +1,32 @@
 """The telemetry topic: subscribing, payloads, de-duplication and publishing.
 
-With a broker the topic is Spark's Kafka source and sink.  Without one, a
-folder of Parquet files holding topic records `(key, value, topic, partition,
-offset, timestamp)` stands in for it: the file stream source reads it in
-micro-batches and `publish` appends to it, with partitions by key and offsets
-that rise in the order of the rows.
+With a broker the topic is Spark's Kafka source and sink.  Without one,
+records `(key, value, topic, partition, offset, timestamp)` are read from
+Parquet files, and messages are written as Parquet files that keep the place
+each line came from, `(source, line_no)`, as plain columns.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field as dc_field
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ..schemas import TOPIC_RECORD
+from ..schemas import MESSAGE, TOPIC_RECORD
+from ..session import read_output
 
 TELEMETRY_TOPIC = "hvac-raw"
-RECORD_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 # Producer settings: every send acknowledged by all replicas, failures not retried silently.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "0", "kafka.request.timeout.ms": "50000"}
 
 
-@dataclass
+@dataclass(frozen=True)
 class Topic:
-    """Where topic records live: a Kafka cluster (`servers`) or a Parquet folder (`path`)."""
+    """Where messages live: a Kafka cluster (`servers`) or Parquet files (`path`)."""
 
     name: str = TELEMETRY_TOPIC
     servers: str | None = None
     path: str | None = None
-    partitions: int = 6
     options: dict = dc_field(default_factory=dict)
 
     def __post_init__(self):
@@ -38,32 +34,22 @@ class Topic:
             raise ValueError("give exactly one of servers and path")
 
 
-def _from_kafka(df: DataFrame) -> DataFrame:
-    return df.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
-                     F.col("partition").cast("int"), F.col("offset").cast("long"),
-                     F.col("timestamp").cast("timestamp"))
+def file_stream(spark: SparkSession, fmt: str, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """A stream of the files at `path`: a single file, or all files below a folder.
 
-
-def read_records(spark: SparkSession, topic: Topic, topics: list[str] | None = None) -> DataFrame:
-    """All records of the subscribed topics as a batch DataFrame."""
-    topics = topics or [topic.name]
-    if topic.servers:
-        df = (spark.read.format("kafka").option("kafka.bootstrap.servers", topic.servers)
-                   .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
-                   .options(**topic.options).load())
-        return _from_kafka(df)
-    try:
-        df = spark.read.schema(TOPIC_RECORD).parquet(topic.path).select(*RECORD_COLUMNS)
-    except AnalysisException:
-        df = spark.createDataFrame([], TOPIC_RECORD)
-    return df.where(F.col("topic").isin(topics))
+    `path` goes in as a pattern that matches only itself, because a plain path must be an
+    existing folder.  Names of subfolders are not read as columns.
+    """
+    path = path.rstrip("/")
+    return (spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+                 .options(**options).load(f"{path[:-1]}[{path[-1]}]"))
 
 
 def stream_records(spark: SparkSession, topic: Topic, topics: list[str] | None = None,
                    max_per_trigger: int | None = None) -> DataFrame:
     """The subscribed topics as a streaming DataFrame with the record schema.
 
-    `max_per_trigger` caps offsets (Kafka) or files (folder) per micro-batch.
+    `max_per_trigger` caps offsets (Kafka) or files (Parquet) per micro-batch.
     """
     topics = topics or [topic.name]
     if topic.servers:
@@ -72,11 +58,12 @@ def stream_records(spark: SparkSession, topic: Topic, topics: list[str] | None =
                        .option("failOnDataLoss", "true"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return _from_kafka(reader.options(**topic.options).load())
-    reader = spark.readStream.schema(TOPIC_RECORD).options(**topic.options)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(topic.path).select(*RECORD_COLUMNS).where(F.col("topic").isin(topics))
+        return reader.options(**topic.options).load().select(
+            F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+            F.col("partition").cast("int"), F.col("offset").cast("long"), F.col("timestamp").cast("timestamp"))
+    per_trigger = {"maxFilesPerTrigger": str(max_per_trigger)} if max_per_trigger else {}
+    records = file_stream(spark, "parquet", topic.path, TOPIC_RECORD, **per_trigger, **topic.options)
+    return records.where(F.col("topic").isin(topics))
 
 
 def message_payload(records: DataFrame) -> DataFrame:
@@ -89,50 +76,31 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def _next_offset(spark: SparkSession, path: str) -> int:
-    """An offset above all those in the folder topic, read from its newest batch only."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return 0
-    batches = [s for s in fs.listStatus(root) if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    newest = max((s.getModificationTime() for s in batches), default=None)
-    found = [s.getPath().toString() for s in batches if s.getModificationTime() == newest]
-    last = spark.read.schema(TOPIC_RECORD).parquet(*found).agg(F.max("offset")).first()[0] if found else None
-    if last is None and batches:
-        last = spark.read.schema(TOPIC_RECORD).parquet(path).agg(F.max("offset")).first()[0]
-    return 0 if last is None else last + 1
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def publish(df: DataFrame, topic: Topic, value: Column, key: Column | None = None,
-            batch_tag: str | None = None) -> None:
-    """Send one message per row of `df` with `value` and optional `key` (both text).
-
-    Keyed messages with equal keys go to one partition, in the order of `df`'s
-    rows, so a consumer reading by offset sees them in that order.  A failed send
-    fails the job.  A folder topic gets one folder per call, with offsets that rise in the order of the rows
-    but leave gaps.  A `batch_tag` that was published completely before is not published
-    again, and what an unfinished attempt left is overwritten, so a replayed micro-batch is harmless.
+def publish(messages: DataFrame, topic: Topic, batch: int | None = None) -> None:
+    """Send the rows of `messages(key, value, source, line_no)`; a failed send fails the job.
+
+    With a broker, one task sends all messages of a key, ordered by source and line
+    number, so they land in one partition in that order; messages without a key are
+    spread.  Parquet files keep the order as columns.  A micro-batch gives its number as
+    `batch` and then replaces what an earlier attempt at the same batch wrote.
     """
-    key = key.cast("string") if key is not None else F.lit(None).cast("string")
-    sent = df.select(key.alias("key"), value.cast("string").alias("value"), F.monotonically_increasing_id().alias("_seq"))
+    rows = messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE.fields])
     if topic.servers:
-        # One task sends all messages of a key, in order; messages without a key are spread.
-        (sent.repartition(F.coalesce("key", F.col("_seq").cast("string"))).sortWithinPartitions("_seq").select("key", "value")
+        sender = F.coalesce("key", F.concat_ws(":", "source", "line_no"))
+        (rows.repartition(sender).sortWithinPartitions("source", "line_no").select("key", "value")
              .write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
              .option("topic", topic.name).options(**PRODUCER_OPTIONS).options(**topic.options).save())
-        return
-    spark = df.sparkSession
-    target = f"{topic.path.rstrip('/')}/batch={batch_tag or uuid.uuid4().hex}"
-    if _exists(spark, f"{target}/_SUCCESS"):
-        return
-    partition = F.pmod(F.xxhash64(F.coalesce("key", F.col("_seq").cast("string"))), F.lit(topic.partitions)).cast("int")
-    (sent.select("key", "value", F.lit(topic.name).alias("topic"), partition.alias("partition"),
-                 (F.col("_seq") + _next_offset(spark, topic.path)).alias("offset"), F.current_timestamp().alias("timestamp"))
-         .write.mode("overwrite").parquet(target))
+    elif batch is None:
+        rows.write.mode("errorifexists").parquet(topic.path)
+    else:
+        rows.write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/batch={batch}")
+
+
+def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
+    """Every message written to the Parquet files of `topic`; none if there are no files."""
+    return read_output(spark, topic.path, MESSAGE)
+
+
+def stream_messages(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The messages written to the Parquet files of `topic`, as a stream."""
+    return file_stream(spark, "parquet", topic.path, MESSAGE)

@@ -1,46 +1,53 @@
 """Replaying per-device split files to the telemetry topic.
 
 A streaming file source discovers part files one directory below the split
-root, a few files per trigger.  Each micro-batch numbers its lines per file,
-sorts them by file and line, and publishes them keyed by device, so one
-device's lines stay in one topic partition and in file order.  Progress is
-checkpointed; a restarted job continues with the next files, and a replayed
-batch is not published twice.
+root, a few files per trigger.  Each micro-batch numbers its lines per file and
+publishes them keyed by device.  Progress is checkpointed; a restarted job
+continues with the next files, and a repeated batch is written once.
+
+With a broker, a device's messages are sent in the order of its file names and
+lines as long as its files are in one trigger; files in later triggers follow in
+the order in which they were written.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.files import device_dir, device_of_dir, is_part_file, number_lines
+from ..sources.files import (device_dir, file_name, is_part_file, located_lines, number_lines, partition_value,
+                             plain_root)
 from ..sources.topic import Topic, publish
-from .ingest import Trigger, _require
+from .ingest import Trigger, require_checkpoint
+
+# Replayed readings count as newer than all that came from the topic: they are stored under
+# partition numbers from here up, which no broker hands out.
+REPLAY_PARTITIONS = 1_000_000
 
 
 def replay_stream(spark: SparkSession, root: str, topic: Topic, checkpoint: str, files_per_trigger: int = 8,
-                  trigger: Trigger = Trigger()) -> StreamingQuery:
+                  trigger: Trigger = Trigger(), suffix: str = ".csv") -> StreamingQuery:
     """Publish every line of the part files below `root` to `topic`, keyed by device."""
-    checkpoint = _require(checkpoint)
-    tag_base = "replay-" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
-    local_root = re.sub(r"^file:(//)?", "", root.rstrip("/"))
-    lines = (spark.readStream.format("text").option("lineSep", "\n")
-                  .option("maxFilesPerTrigger", str(files_per_trigger))
-                  .option("pathGlobFilter", "part*.csv")
-                  .load(local_root + "/*/")
-                  .select(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("path"),
-                          F.col("_metadata.file_block_start").alias("_block"),
-                          F.col("value").alias("line")))
+    checkpoint = require_checkpoint(checkpoint)
+    base = plain_root(root)
+    lines = located_lines(spark.readStream.format("text").option("lineSep", "\n")
+                               .option("maxFilesPerTrigger", str(files_per_trigger))
+                               .option("pathGlobFilter", f"part*{suffix}")
+                               .load(root.rstrip("/") + "/*/"))
+    device = partition_value(device_dir(F.col("path"), base, suffix), "device")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = (batch.where(is_part_file(F.col("path"), local_root))
-                       .withColumn("_seq", F.monotonically_increasing_id()))
-        numbered = number_lines(tagged).orderBy("path", "line_no")
-        key = device_of_dir(device_dir(F.col("path"), local_root))
-        publish(numbered, topic, value=F.col("line"), key=key, batch_tag=f"{tag_base}-{batch_id}")
+        found = batch.where(is_part_file(F.col("path"), base, suffix)).withColumn("_seq", F.monotonically_increasing_id())
+        publish(number_lines(found).select(device.alias("key"), F.col("line").alias("value"),
+                                           file_name(F.col("path")).alias("source"), "line_no"),
+                topic, batch=batch_id)
 
     return trigger.apply(lines.writeStream.foreachBatch(publish_batch)
                          .option("checkpointLocation", checkpoint)).start()
+
+
+def replayed_records(messages: DataFrame) -> DataFrame:
+    """Replayed messages as records to ingest: the file's part number and the line number give their order."""
+    part = F.regexp_extract("source", r"^part-(\d{1,9})", 1).try_cast("int")
+    return messages.select((F.lit(REPLAY_PARTITIONS) + F.coalesce(part, F.lit(0))).cast("int").alias("partition"),
+                           F.col("line_no").alias("offset"), "value")
