@@ -170,7 +170,7 @@ def whitened_components(df: DataFrame, id_col: str, vector_col: str, components:
     model = whitening(stored(rows.select("x").distinct(), "fit-vectors"), components)
     shares = [] if model is None else [float(e) for e in model.explained]
     if not shares:
-        return df.sparkSession.createDataFrame([], df.select(id_col).schema.add("component", "int").add("n", "long")
+        return df.sparkSession.createDataFrame([], df.select(id_col).schema.add("component", "integer").add("n", "long")
                                                .add("deviation", "long").add("whitened", "double").add("explained", "double").add("identity_error", "double"))
     return (rows.select(id_col, deviation(F.col("x"), model).cast("long").alias("deviation"), whitened(F.col("x"), model).alias("w"))
                 .select(id_col, "deviation", F.posexplode("w").alias("at", "whitened"))
