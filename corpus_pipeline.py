@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thermoflow.llm import line_dedup, mixing, packing, simhash, toxicity
-from thermoflow.llm.common import stored
+from thermoflow.llm.common import stored, unused
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,9 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     A document without an id is known by its text and gives way to those with one.
     """
     by_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND((1 << 62) - 1) + (1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), by_text))
-    kept = simhash.near_duplicates(keyed, "_key").select(F.col("component_id").alias("_key")).distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key, = unused(docs, "_key")
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), by_text))
+    kept = simhash.near_duplicates(keyed, key).select(F.col("component_id").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
