@@ -20,7 +20,6 @@ ANCHOR = 16
 #: An anchor with more different surroundings than this is resolved window by window.
 CROWDED = 2_000
 _BYTES_AT_ONCE = 1 << 22
-_PLACE_BITS = 24
 _P = np.uint64(0x9E3779B97F4A7C15)
 _P_INVERSE = np.uint64(pow(int(_P), -1, 1 << 64))
 
@@ -121,16 +120,17 @@ def anchors(texts: list[str | None], least: int) -> tuple[np.ndarray, ...]:
     run, size = value, 1
     while size < ANCHOR:
         run, size = _mixed(run[:-size] * _P + run[size:]), size * 2
-    # The place within the lowest bits makes the leftmost of equal runs the lowest.
-    places = np.arange(len(run), dtype=np.uint64)
-    low = (run >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | places
+    # The lowest run of each window and its place; of equal runs the leftmost.
+    low, place = run, np.arange(len(run))
     across, width = least - ANCHOR + 1, 1
-    while width * 2 <= across:
-        low, width = np.minimum(low[:-width], low[width:]), width * 2
-    if width < across:
-        low = np.minimum(low[:width - across], low[across - width:])
+    while width < across:
+        shift = min(width, across - width)
+        later = low[shift:] < low[:-shift]
+        place = np.where(later, place[shift:], place[:-shift])
+        low = np.where(later, low[shift:], low[:-shift])
+        width += shift
     whole = np.flatnonzero(text[:len(low)] == text[least - 1:])
-    chosen = (low[whole] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+    chosen = place[whole]
     if not len(chosen):
         return none, none, none, none, none
     begin = np.flatnonzero(np.concatenate(([True], (chosen[1:] != chosen[:-1]) | (np.diff(whole) != 1))))
@@ -162,10 +162,12 @@ def repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", le
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, (anchor, passage, ids[some][text], start, windows))), ["anchor", "passage", "id", "start", "windows"])
 
     found = stored(texts.mapInArrow(find, "anchor long, passage long, id long, start long, windows long"), "anchors")
-    shared = (found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("passage") != F.max("passage")).alias("differ"))
-              .where("low < high").select("anchor", "differ"))
+    # Small tables are stored before they are joined, so that Spark can split a very common anchor.
+    shared = stored(found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("passage") != F.max("passage")).alias("differ"))
+                    .where("low < high").select("anchor", "differ"), "shared-anchors")
     met = stored(found.join(shared, "anchor"), "shared")
-    owned = stored(met.join(met.groupBy("anchor", "passage").agg(F.min("id").alias("owner")), ["anchor", "passage"]), "passages")
+    owners = stored(met.groupBy("anchor", "passage").agg(F.min("id").alias("owner")), "owners")
+    owned = stored(met.join(owners, ["anchor", "passage"]), "passages")
     copies = owned.where("id > owner").select("id", "start", (F.col("start") + F.col("windows") + least - 1).alias("end"))
 
     references = owned.where("id = owner and differ")
