@@ -73,10 +73,13 @@ class WordEncoder:
             at = last
 
     def _parts(self, distinct: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Each word up to its last letter and the punctuation after it; other words whole."""
+        """Each word up to its last letter and the punctuation after it; other words whole.
+
+        Tokenizers compose or take apart characters first, which can leave a mark at the end.
+        """
         stem = pc.ascii_rtrim(distinct, _ENDINGS)
         special = reduce(pc.or_, (pc.match_substring(distinct, s) for s in self._special), pa.array(np.zeros(len(distinct), bool)))
-        splits = pc.and_not(pc.match_substring_regex(stem, _LETTER_LAST), special)
+        splits = pc.and_not(pc.match_substring_regex(pc.utf8_normalize(stem, "NFC"), _LETTER_LAST), special)
         ending = pc.extract_regex(distinct, f"(?P<ending>[{re.escape(_ENDINGS)}]*)$").field("ending")
         stem = pc.if_else(splits, stem, distinct)
         if self._lowers:
