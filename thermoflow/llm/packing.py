@@ -16,6 +16,8 @@ from .common import running_offsets, stored
 from .tokens import default_tokenizer, encoder
 
 _CLASSES = 256
+#: Neighbouring pieces are placed together as long as they fill at most this share of a window.
+_RUN = 1 / 8
 
 
 def patterns(classes: int = _CLASSES) -> np.ndarray:
@@ -97,8 +99,8 @@ def packed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", leng
 
     Returns one row per piece: (id_col, start, length, ids_crc32, doc_tokens, sequence_id, offset), with the CRC-32
     of its ids as little-endian 32-bit numbers. A text's ids are followed by `end`; null counts as
-    empty, and repeated rows are packed each. Long documents are cut into full windows and a rest. Lengths
-    fall into 256 classes; the driver sees only how many pieces each class has, and
+    empty, and repeated rows are packed each. Long documents are cut into full windows and a rest; short
+    neighbours are placed together, as one piece. Lengths fall into 256 classes; the driver sees only how many pieces each class has, and
     finds patterns of classes that fill a window. A piece takes its place by its rank within its class,
     which is a count over stored partitions, so a class of any size is spread over all tasks.
     An empty table gives an empty result.
@@ -106,33 +108,43 @@ def packed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", leng
     tokenizer = tokenizer or default_tokenizer()
     unit = -(-length // _CLASSES)
     classes = -(-length // unit)
-    columns = ["id", "start", "length", "ids_crc32", "doc_tokens", "class", "part", "rank"]
+    columns = ["id", "start", "length", "ids_crc32", "doc_tokens", "class", "part", "rank", "at"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zlib
 
         part, ranks = TaskContext.get().partitionId(), np.zeros(classes + 1, np.int64)
         for batch in batches:
-            rows = []
+            rows, run, held = [], [], 0
+
+            def place() -> None:
+                kind = -(-held // unit)
+                rows.extend((*piece, kind, part, ranks[kind], at) for at, piece in enumerate(run))
+                ranks[kind] += 1
+
             for doc, ids in enumerate(encoder(tokenizer).encode(batch.column(1), end)):
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
-                    kind = -(-len(piece) // unit)
-                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), kind, part, ranks[kind]))
-                    ranks[kind] += 1
+                    if run and held + len(piece) > length * _RUN:
+                        place()
+                        run, held = [], 0
+                    run.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
+                    held += len(piece)
+            if run:
+                place()
             values = np.array(rows, np.int64).reshape(-1, len(columns)).T
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(values[0])), *map(pa.array, values[1:])], columns)
 
     kind = dict(docs.select(id_col).dtypes)[id_col]
     pieces = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col)).mapInArrow(cut, f"id {kind}, " + ", ".join(f"{c} long" for c in columns[1:])), "pieces")
     histogram = np.zeros(classes, np.int64)
-    for row in pieces.groupBy("class").count().collect():
+    for row in pieces.where("at = 0").groupBy("class").count().collect():
         histogram[row["class"] - 1] = row["count"]
     place = _places(*plan(histogram))
-    ranked = pieces.withColumn("_one", F.lit(1))
+    ranked = pieces.withColumn("_one", (F.col("at") == 0).cast("int"))
     before = running_offsets(ranked, "part", "_one", ["class"])
-    placed = pieces.join(before, ["class", "part"]).withColumn("_place", place("class", F.col("before") + F.col("rank"))).select(*columns[:5], "_place.*")
-    earlier = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.join(before, ["class", "part"]).withColumn("_place", place("class", F.col("before") + F.col("rank"))).select(*columns[:5], "at", "_place.*")
+    earlier = Window.partitionBy("sequence_id").orderBy("slot", "at").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(F.col("id").alias(id_col), *columns[1:5], "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
 
 
