@@ -18,6 +18,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """`names`, each with underscores put before it until `df` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
+
+
 def utf8(text: str | None) -> bytes:
     """The text's UTF-8 bytes; none for null."""
     return b"" if text is None else text.encode("utf-8", "surrogatepass")

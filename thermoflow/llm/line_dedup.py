@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from thermoflow.session import read_table
 
-from .common import stored, utf8
+from .common import stored, unused, utf8
 
 _SPACE = b" \t\n\r\x0b\x0c"
 
@@ -70,15 +70,17 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def with_keep(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text", name: str = "keep") -> DataFrame:
     """`docs` with each document's bitmap as column `name`, null where all lines stay."""
-    right = bitmaps.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("keep").alias(name))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col("_hash"))
-    return docs.join(right, same, "left").drop("_id", "_hash")
+    key, text_hash = unused(docs, "_id", "_hash")
+    right = bitmaps.select(F.col(id_col).alias(key), F.col("text_hash").alias(text_hash), F.col("keep").alias(name))
+    same = F.col(id_col).eqNullSafe(F.col(key)) & (F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col(text_hash))
+    return docs.join(right, same, "left").drop(key, text_hash)
 
 
 def without_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
     """`docs` with its columns as they were, but for the dropped lines (see `keep_bitmaps`); null texts stay null."""
-    kept = with_keep(docs, keep_bitmaps(docs, id_col, text_col, **rules), id_col, text_col, "_keep")
-    return kept.withColumn(text_col, F.when(F.col("_keep").isNull(), F.col(text_col)).otherwise(_kept(F.col(text_col), F.col("_keep")))).select(*docs.columns)
+    keep, = unused(docs, "_keep")
+    kept = with_keep(docs, keep_bitmaps(docs, id_col, text_col, **rules), id_col, text_col, keep)
+    return kept.withColumn(text_col, F.when(F.col(keep).isNull(), F.col(text_col)).otherwise(_kept(F.col(text_col), F.col(keep)))).select(*docs.columns)
 
 
 def line_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     """`docs` drawn so that each source has its temperature weight (see `temperature`).
 
     Returns the columns of `docs` and `_weight`, `_epoch` (0 for the first reading of a source) and
-    `_at` (from 0 to 1). Read in order of `_at`, any stretch of the result is mixed by weight.
+    `_at` (from 0 to 1), which replace columns of these names. Read in order of `_at`, any stretch of the result is mixed by weight.
     Without a budget, the largest source is read once and all others at least once, so no
     document is lost. A budget in tokens scales all sources alike. Each source is cut into blocks of
     documents by hash; every epoch reads the blocks in another order and the last one stops where
@@ -90,9 +90,10 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
         F.col("key").alias("_key"), F.col("block").alias("_block"), F.col("epoch").alias("_epoch"), F.col("weight").alias("_weight"),
         position.alias("_at"), F.coalesce("last", F.lit((1 << 63) - 1)).alias("_last"))
 
-    placed = (docs.withColumns({"_key": key, "_rank": rank}).join(sources.select(F.col("key").alias("_key"), "blocks"), "_key")
-              .withColumn("_block", F.pmod(F.xxhash64("_rank"), F.col("blocks"))))
-    return placed.join(readings, ["_key", "_block"]).where("_rank <= _last").select(*[docs[c] for c in docs.columns], "_weight", "_epoch", "_at")
+    placed = (docs.select(F.struct(*docs.columns).alias("row"), key.alias("_key"), rank.alias("_rank"))
+              .join(sources.select(F.col("key").alias("_key"), "blocks"), "_key").withColumn("_block", F.pmod(F.xxhash64("_rank"), F.col("blocks"))))
+    added = ["_weight", "_epoch", "_at"]
+    return placed.join(readings, ["_key", "_block"]).where("_rank <= _last").select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 def _repeats(sources: DataFrame, max_repeats: float, entropy: float | None, budget_tokens: float | None) -> DataFrame:

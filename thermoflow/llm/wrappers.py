@@ -5,6 +5,7 @@ from __future__ import annotations
 import html as references
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thermoflow.session import read_table
 
-from .common import stored, utf8
+from .common import stored, unused, utf8
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?][^>]*>", re.S)
 _NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 _DIGIT = re.compile(r"\d")
@@ -36,6 +37,8 @@ _WHOLE = {"html", "body", "main", "article"}
 _CLOSES_ITSELF = {"li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody"}
 #: Elements that are part of the text of the block that holds them.
 _FLOW = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split())
+#: Elements nested deeper than this are read as children of the one at this depth.
+_DEEPEST = 64
 _SAMPLED = 64
 #: A slot is judged once it was filled so often; it is constant if fewer than this share of its texts differ.
 _ENOUGH, _VARIED = 20, 0.1
@@ -66,7 +69,8 @@ def parse(page: str) -> Node:
     """
     root = Node("")
     open_, names = [root], [""]
-    run, order, at = [], 0, 0
+    run, order, at, last = [], 0, 0, page.rfind(">")
+    unclosed = Counter()
 
     def flush():
         nonlocal order
@@ -77,14 +81,17 @@ def parse(page: str) -> Node:
             order += 1
 
     def close(name: str, within: tuple[str, ...] = ()):
+        if not unclosed[name]:
+            return
         for i in range(len(names) - 1, 0, -1):
             if names[i] == name:
+                unclosed.subtract(names[i:])
                 del names[i:], open_[i:]
                 return
             if names[i] in within:
                 return
 
-    while token := _TOKEN.search(page, at):
+    while at <= last and (token := _TOKEN.search(page, at)):
         if token.start() > at:
             run.append(page[at:token.start()])
         at = token.end()
@@ -106,11 +113,12 @@ def parse(page: str) -> Node:
             if name in _CLOSES_ITSELF:
                 close(name, ("ul", "ol", "dl", "table"))
             key, aside = _kind(name, token[3])
-            node = Node(key, aside or name == "header" and "article" not in names)
-            open_[-1].children.append(node)
+            node = Node(key, aside or name == "header" and not unclosed["article"] and not unclosed["main"])
+            open_[min(len(open_), _DEEPEST) - 1].children.append(node)
             if name not in _EMPTY:
                 open_.append(node)
                 names.append(name)
+                unclosed[name] += 1
     run.append(page[at:])
     flush()
     return root
@@ -192,9 +200,12 @@ def main_text(page: str | None, template: Node | None = None) -> str:
     """The page's blocks outside menus, adverts and the like and outside the template's constant blocks, one per line.
 
     Headings, paragraphs, lists and tables belong to the block that holds them: where one of its texts
-    varies between the host's pages, the recurring ones beside it are kept too.
+    varies between the host's pages, the recurring ones beside it are kept too. So are constant blocks
+    between varying ones, such as subheadings.
     """
     kept: list[tuple[int, str]] = []
+    constant: list[tuple[int, str]] = []
+    varying: list[int] = []
 
     def read(node: Node, slot: Node | None, varies: bool):
         groups: list[list[Node]] = []
@@ -207,8 +218,9 @@ def main_text(page: str | None, template: Node | None = None) -> str:
         judged = slot.judged() if slot and node.runs else None
         varies = varies or judged is False or any(
             place and not group[0].aside and any(n.runs for n in group) and place.judged() is False for group, place in zip(groups, places))
-        if varies or not judged:
-            kept.extend(node.runs)
+        (kept if varies or not judged else constant).extend(node.runs)
+        if judged is False:
+            varying.extend(at for at, _ in node.runs)
         for group, place in zip(groups, places):
             if not group[0].aside:
                 part = varies and group[0].key.split(" ", 1)[0] in _FLOW
@@ -216,6 +228,8 @@ def main_text(page: str | None, template: Node | None = None) -> str:
                     read(child, place, part)
 
     read(parse(page or ""), template, False)
+    if varying:
+        kept += [run for run in constant if min(varying) < run[0] < max(varying)]
     return "\n".join(text for _, text in sorted(kept))
 
 
@@ -263,8 +277,9 @@ def extracted(pages: DataFrame, url_col: str = "url", html_col: str = "html", te
     def text(htmls: pd.Series, packed: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, _unpacked(t)) for h, t in zip(htmls, packed)], dtype=object)
 
-    joined = pages.withColumn("_host", host).join(known.select(F.col("host").alias("_host"), F.col("template").alias("_template")), "_host", "left")
-    return joined.withColumn(text_name, text(F.col(html_col), F.col("_template"))).drop("_host", "_template")
+    of, layout = unused(pages, "_host", "_template")
+    joined = pages.withColumn(of, host).join(known.select(F.col("host").alias(of), F.col("template").alias(layout)), of, "left")
+    return joined.withColumn(text_name, text(F.col(html_col), F.col(layout))).drop(of, layout)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
