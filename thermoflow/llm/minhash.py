@@ -26,6 +26,12 @@ HASHES = 3
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, 2 * COLLECTION * HASHES, dtype=np.uint64) | np.uint64(1)
 # Rounds in which each document is compared with one other only, before all that are left.
 _SINGLE_ROUNDS = 3
+# Minimum hashes of one byte each by which documents are preselected when all that are left are compared.
+# At 0.8 or more, fewer than one pair in 5,000 agrees in under 73 % of them.
+_BYTES = 512
+_SKETCH_MULTIPLIERS = np.random.default_rng(12).integers(1, 1 << 63, _BYTES, dtype=np.uint64) | np.uint64(1)
+_SLACK = 0.07
+_ROWS_AT_ONCE = 64
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -49,6 +55,15 @@ def _keys(hashes: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(29)), axis=1)
 
 
+def _sketch(hashes: np.ndarray) -> bytes:
+    """One byte of each of many minimum hashes: two sets agree in about as many as their similarity says."""
+    lowest = np.full(_BYTES, np.iinfo(np.uint64).max)
+    for at in range(0, len(hashes), 1024):
+        lowest = np.minimum(lowest, (hashes[at:at + 1024, None] * _SKETCH_MULTIPLIERS).min(axis=0))
+    lowest = (lowest ^ (lowest >> np.uint64(32))) * _MULTIPLIERS[0]
+    return (lowest >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
 def _sketches(docs: DataFrame, length: int) -> DataFrame:
     """(id, size, same, keys) of `docs(id, text)`; `same` identifies the shingle set. Texts without words have no keys."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,12 +80,61 @@ def _sketches(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, length: int) -> DataFrame:
-    """(id, set) of `docs(id, text)`: the whole shingle sets."""
+    """(id, set, sketch) of `docs(id, text)`: the whole shingle sets, and a short sketch of each."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(text.as_py(), length).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "set"])
-    return docs.mapInArrow(full, "id long, set array<long>")
+            found = [shingles(text.as_py(), length) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())),
+                                              pa.array(map(_sketch, found), pa.binary())], ["id", "set", "sketch"])
+    return docs.mapInArrow(full, "id long, set array<long>, sketch binary")
+
+
+def _likely(percent: int):
+    """Pairs of different groups that met in a table and may be similar, each from the first table that both are in."""
+    least = (percent / 100 - _SLACK) * _BYTES
+
+    def pairs_of(table: int, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        i, j = divmod(table, COLLECTION)
+        found = []
+        for at in range(0, len(run), _ROWS_AT_ONCE):
+            some, others = run[at:at + _ROWS_AT_ONCE], run[at + 1:]
+            small, large = np.minimum.outer(some["size"], others["size"]), np.maximum.outer(some["size"], others["size"])
+            a, b = np.nonzero((some["group"][:, None] != others["group"]) & (100 * small >= percent * large)
+                              & (np.arange(len(some))[:, None] <= np.arange(len(others))))
+            for part in np.array_split(np.arange(len(a)), len(a) // 50_000 + 1):
+                x, y = some[a[part]], others[b[part]]
+                same = x["keys"] == y["keys"]
+                first = (same[:, :COLLECTION].argmax(axis=1) == i) & (same[:, COLLECTION:].argmax(axis=1) == j)
+                x, y = x[first], y[first]
+                near = (x["sketch"] == y["sketch"]).sum(axis=1) >= least
+                found.append((x["first"][near], y["first"][near]))
+        return tuple(np.concatenate(f) for f in zip(*found))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = np.dtype([("key", "i8"), ("first", "i8"), ("size", "i8"), ("group", "i8"), ("keys", "i8", 2 * COLLECTION), ("sketch", "u1", _BYTES)])
+        held = np.zeros(0, kind)
+        for batch in _then_none(batches):
+            if batch is not None:
+                new = np.zeros(len(batch), kind)
+                for name in ("key", "first", "size", "group"):
+                    new[name] = batch.column(name).to_numpy()
+                if len(batch):
+                    new["keys"] = batch.column("keys").flatten().to_numpy().reshape(len(batch), -1)
+                    new["sketch"] = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(batch), -1)
+                held = np.concatenate((held, new))
+            # The last table's rows may go on in the next batch.
+            whole = len(held) if batch is None else int(np.searchsorted(held["key"], held["key"][-1])) if len(held) else 0
+            ready, held = held[:whole], held[whole:]
+            for run in np.split(ready, np.flatnonzero(np.diff(ready["key"])) + 1) if len(ready) else []:
+                if len(run) > 1:
+                    a, b = pairs_of(int(run["key"][0]) & 255, run)
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    return rows
+
+
+def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -92,17 +156,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     component. An empty table gives an empty result; other columns are not read.
 
     Equal sets count as one. Where many documents meet in a table, each is compared with one
-    of them per round, and those already in one group are not compared again.
+    of them per round, and those already in one group are not compared again. The rest are
+    preselected by sketches within their table, which keeps one table's sketches in memory.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(texts, shingle_words), "sketches")
     usable = sketches.where("same is not null and id is not null")
     distinct = stored(usable.groupBy("same").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("keys").alias("keys")), "shingle-sets")
 
-    # Table (i, j) has key i of the first collection with key j of the second.
+    # Table (i, j) has key i of the first collection with key j of the second; its number is the last byte.
+    number = ((F.col("i") - 1) * COLLECTION + F.col("j") - COLLECTION - 1).cast("long")
+    key = F.xxhash64(F.element_at("keys", F.col("i")), F.element_at("keys", F.col("j"))).bitwiseAND(-256).bitwiseOR(number)
     keyed = (distinct.select("first", "size", "keys", F.explode(F.sequence(F.lit(1), F.lit(COLLECTION))).alias("i"))
                      .select("first", "size", "keys", "i", F.explode(F.sequence(F.lit(COLLECTION + 1), F.lit(2 * COLLECTION))).alias("j"))
-                     .select("first", "size", F.xxhash64("i", "j", F.element_at("keys", F.col("i")), F.element_at("keys", F.col("j"))).alias("key")))
+                     .select("first", "size", key.alias("key")))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     met = stored(keyed.join(shared, "key"), "met")
     sets = stored(_sets(texts.join(met.select(F.col("first").alias("id")).distinct(), "id", "left_semi").distinct(), shingle_words), "sets")
@@ -119,10 +186,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             pairs = rows.join(tables, "key").where("group <> other.group").select(F.col("first").alias("a"), "size", "other")
             pairs = pairs.where(_may_match("size", "other.size", percent)).groupBy("a").agg(F.min("other.first").alias("b"))
         else:
-            left = rows.join(tables.select("key"), "key")
-            right = left.select("key", F.col("first").alias("b"), F.col("size").alias("b_size"), F.col("group").alias("b_group"))
-            pairs = (left.join(right, "key").where((F.col("group") < F.col("b_group")) & _may_match("size", "b_size", percent))
-                         .select(F.col("first").alias("a"), "b").distinct())
+            left = rows.join(tables.select("key"), "key").join(distinct.select("first", "keys"), "first")
+            left = left.join(sets.groupBy(F.col("id").alias("first")).agg(F.first("sketch").alias("sketch")), "first")
+            pairs = (left.select("key", "first", "size", "group", "keys", "sketch").repartition("key").sortWithinPartitions("key")
+                         .mapInArrow(_likely(percent), "a long, b long"))
         found = stored(_links(pairs, sets, percent), "near-links")
         near = found if near is None else near.unionAll(found)
     grouped = components(near.unionAll(links))
