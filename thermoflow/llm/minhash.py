@@ -93,7 +93,7 @@ def _likely(percent: int):
     """Pairs of different groups that met in a table and may be similar, each from the first table that both are in."""
     least = (percent / 100 - _SLACK) * _BYTES
 
-    def pairs_of(table: int, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pairs_of(table: int, run: np.ndarray) -> tuple[np.ndarray, ...]:
         i, j = divmod(table, COLLECTION)
         found = []
         for at in range(0, len(run), _ROWS_AT_ONCE):
@@ -107,7 +107,7 @@ def _likely(percent: int):
                 first = (same[:, :COLLECTION].argmax(axis=1) == i) & (same[:, COLLECTION:].argmax(axis=1) == j)
                 x, y = x[first], y[first]
                 near = (x["sketch"] == y["sketch"]).sum(axis=1) >= least
-                found.append((x["first"][near], y["first"][near]))
+                found.append((x["first"][near], y["first"][near], x["group"][near], y["group"][near]))
         return tuple(np.concatenate(f) for f in zip(*found))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +127,7 @@ def _likely(percent: int):
             ready, held = held[:whole], held[whole:]
             for run in np.split(ready, np.flatnonzero(np.diff(ready["key"])) + 1) if len(ready) else []:
                 if len(run) > 1:
-                    a, b = pairs_of(int(run["key"][0]) & 255, run)
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs_of(int(run["key"][0]) & 255, run))), ["a", "b", "of_a", "of_b"])
     return rows
 
 
@@ -141,8 +140,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `pairs(a, b)` whose shingle sets have a Jaccard similarity of at least `percent` / 100."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"_{name}"))
     both = F.size(F.array_intersect("_a", "_b"))
-    compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", both.alias("both"), (F.size("_a") + F.size("_b")).alias("total"))
-    return compared.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
+    compared = pairs.join(side("a"), "a").join(side("b"), "b").select(*pairs.columns, both.alias("both"), (F.size("_a") + F.size("_b")).alias("total"))
+    return compared.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select(*pairs.columns)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -189,8 +188,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             left = rows.join(tables.select("key"), "key").join(distinct.select("first", "keys"), "first")
             left = left.join(sets.groupBy(F.col("id").alias("first")).agg(F.first("sketch").alias("sketch")), "first")
             pairs = (left.select("key", "first", "size", "group", "keys", "sketch").repartition("key").sortWithinPartitions("key")
-                         .mapInArrow(_likely(percent), "a long, b long"))
-        found = stored(_links(pairs, sets, percent), "near-links")
+                         .mapInArrow(_likely(percent), "a long, b long, of_a long, of_b long"))
+        found = _links(pairs, sets, percent)
+        if turn == _SINGLE_ROUNDS:
+            # One link between two groups says as much as many.
+            found = found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+        found = stored(found, "near-links")
         near = found if near is None else near.unionAll(found)
     grouped = components(near.unionAll(links))
     rooted = sketches.join(grouped, F.col("id") == F.col("node"), "left")
