@@ -78,8 +78,10 @@ class WordEncoder:
         Tokenizers compose or take apart characters first, which can leave a mark at the end.
         """
         stem = pc.ascii_rtrim(distinct, _ENDINGS)
+        foreign = pc.invert(pc.string_is_ascii(stem))
+        composed = pc.replace_with_mask(stem, foreign, pc.utf8_normalize(stem.filter(foreign), "NFC"))
         special = reduce(pc.or_, (pc.match_substring(distinct, s) for s in self._special), pa.array(np.zeros(len(distinct), bool)))
-        splits = pc.and_not(pc.match_substring_regex(pc.utf8_normalize(stem, "NFC"), _LETTER_LAST), special)
+        splits = pc.and_not(pc.match_substring_regex(composed, _LETTER_LAST), special)
         ending = pc.extract_regex(distinct, f"(?P<ending>[{re.escape(_ENDINGS)}]*)$").field("ending")
         stem = pc.if_else(splits, stem, distinct)
         if self._lowers:
