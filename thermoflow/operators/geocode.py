@@ -28,9 +28,10 @@ class PlaceIndex:
         self.max_km = float(max_km)
         size = cell_size(self.max_km)
         cells = cell_columns(F.col("lat"), F.col("lon"), size)
+        region = F.col("region") if "region" in places.columns else F.lit(None).cast("string")
         own = places.select(F.col("place_id").alias("_pid"), F.col("lat").alias("_plat"),
                             F.col("lon").alias("_plon"), F.col("formatted_address").alias("_paddr"),
-                            F.col("region").alias("_pregion"), *[c.alias(n) for c, n in zip(cells, _CELLS)]).where(F.col("_cx").isNotNull())
+                            region.alias("_pregion"), *[c.alias(n) for c, n in zip(cells, _CELLS)]).where(F.col("_cx").isNotNull())
         shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                            for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)])
         copied = (own.select("*", F.explode(shifts).alias("_d"))
