@@ -47,6 +47,11 @@ CASES = [
     (jobs.reconcile_table_with_history, R.RECONCILED_TABLE_SQL),
     (jobs.region_day_usage, R.REGION_DAY_USAGE_SQL),
     (jobs.keyed_table_versions, R.KEYED_TABLE_VERSIONS_SQL),
+    (jobs.alarms, R.CONSUMPTION_ALARMS_SQL),
+    (jobs.device_peer_ranking, R.DEVICE_PEER_RANKING_SQL),
+    (jobs.fill_missing_addresses, R.FILLED_ADDRESSES_SQL),
+    (streams.live_device_status, R.DEVICE_STATUS_SQL),
+    (jobs.erase_device, R.ERASED_ROWS_SQL),
 ]
 
 

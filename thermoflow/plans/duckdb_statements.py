@@ -321,3 +321,74 @@ tables AS (SELECT v.version, v.day, r.icdid, r.rundate, r.version AS written
 SELECT CAST(version AS INTEGER) AS version, day AS batch_day, rundate, count(*) AS n_rows,
        count(*) FILTER (written = version) AS n_changed
 FROM tables GROUP BY ALL HAVING n_changed > 0"""
+
+CONSUMPTION_ALARMS_SQL = f"""
+WITH {_PARSED_HISTORY},
+newest AS (SELECT * FROM p WHERE reason IS NULL AND icdid <> '' AND rundate IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY icdid, rundate ORDER BY line_no DESC) = 1),
+r AS (SELECT icdid, rundate, kw_dt_seer_by_dd_sqft FROM newest WHERE isfinite(kw_dt_seer_by_dd_sqft))
+SELECT r.icdid, r.rundate, r.kw_dt_seer_by_dd_sqft, median(e.kw_dt_seer_by_dd_sqft) AS baseline,
+       CAST(count(*) AS INTEGER) AS n_earlier
+FROM r JOIN r e ON e.icdid = r.icdid AND e.rundate BETWEEN r.rundate - 30 AND r.rundate - 1
+GROUP BY r.icdid, r.rundate, r.kw_dt_seer_by_dd_sqft
+HAVING count(*) >= 5 AND baseline > 0 AND r.kw_dt_seer_by_dd_sqft > 4 * baseline"""
+
+DEVICE_PEER_RANKING_SQL = f"""
+WITH {_PARSED_TOPIC},
+located AS (
+  SELECT n.*, (SELECT pl.region FROM places pl
+               WHERE isfinite(n.lat) AND isfinite(n.lon)
+                 AND {_haversine('n.lat', 'n.lon', 'pl.lat', 'pl.lon')} <= 25
+               ORDER BY {_haversine('n.lat', 'n.lon', 'pl.lat', 'pl.lon')}, pl.place_id LIMIT 1) AS region
+  FROM newest n),
+devices AS (
+  SELECT icdid, max_by(region, rundate) FILTER (region IS NOT NULL) AS region,
+         count(*) FILTER (isfinite(kw_dt_seer_by_dd_sqft)) AS n_readings,
+         median(kw_dt_seer_by_dd_sqft) FILTER (isfinite(kw_dt_seer_by_dd_sqft)) AS kw_index
+  FROM located GROUP BY icdid HAVING n_readings > 0)
+SELECT icdid, region, n_readings, kw_index, median(kw_index) OVER (PARTITION BY region) AS region_index,
+       CAST(rank() OVER (PARTITION BY region ORDER BY kw_index DESC) AS INTEGER) AS rank
+FROM devices"""
+
+FILLED_ADDRESSES_SQL = """
+SELECT r.icdid, r.rundate, s.state, s.rundate AS source_rundate
+FROM stored_readings r LEFT JOIN stored_readings s ON s.icdid = r.icdid AND s.state IS NOT NULL
+WHERE r.state IS NULL
+QUALIFY row_number() OVER (PARTITION BY r.icdid, r.rundate ORDER BY abs(s.rundate - r.rundate), s.rundate) = 1"""
+
+
+def _device(line: str) -> str:
+    """SQL for the third field of a line, minding quotes in the first two; NULL when empty."""
+    field = '("([^"]|"")*"|[^,]*)'
+    return f"nullif(regexp_extract({line}, '^{field},{field},([^,\r]*)', 5), '')"
+
+
+DEVICE_STATUS_SQL = f"""
+WITH {_PARSED_TOPIC},
+times AS (SELECT DISTINCT partition, "offset", timestamp FROM topic_messages WHERE topic = 'hvac-raw'),
+d AS (SELECT {_device('value')} AS device, timestamp, p.* FROM p JOIN times USING (partition, "offset")
+      WHERE NOT starts_with(lower(value), 'run_date,')),
+latest AS (SELECT * FROM d WHERE reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY device ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1)
+SELECT d.device AS icdid, count(*) AS n_records, count(d.reason) AS n_rejected, max(d.timestamp) AS last_seen,
+       any_value(l.rundate) AS rundate, any_value(l.runtime) AS runtime, any_value(l.current_used) AS current_used,
+       any_value(l.deltat) AS deltat, any_value(l.kw_dt_seer_by_dd_sqft) AS kw_dt_seer_by_dd_sqft
+FROM d LEFT JOIN latest l ON l.device = d.device WHERE d.device IS NOT NULL GROUP BY d.device"""
+
+
+def _erased(line: str) -> str:
+    device = f"CASE WHEN contains({line}, ',') THEN {_device(line)} ELSE string_split({line}, chr(9))[3] END"
+    return f"coalesce({device} IN ('0000000042', ' 0000000042 '), false)"
+
+
+ERASED_ROWS_SQL = f"""
+SELECT 'history_lines' AS store, count(*) AS n_rows, count(*) FILTER ({_erased('line')}) AS n_removed FROM history_lines
+UNION ALL
+SELECT 'topic_messages', count(*), count(*) FILTER (coalesce(key IN ('0000000042', ' 0000000042 '), false) OR {_erased('value')})
+FROM topic_messages
+UNION ALL
+SELECT 'device_file_lines', count(*),
+       count(*) FILTER (regexp_matches(path, '(^|/)(device=)?(0000000042| 0000000042 )/') OR {_erased('line')})
+FROM device_file_lines
+UNION ALL
+SELECT 'stored_readings', count(*), count(*) FILTER (icdid IN ('0000000042', ' 0000000042 ')) FROM stored_readings"""

@@ -11,6 +11,7 @@ read back.  The parameters below are the defaults of the jobs.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -18,12 +19,17 @@ from .. import schemas as S
 from ..functions import (date_parts, epoch_millis, epoch_seconds, epoch_text_to_timestamp, field,
                          field_count, format_date, parse_date, parse_date_strict, parse_measure,
                          split_fields, truncate_runtime)
+from ..functions.geo import finite
 from ..operators import history as H
+from ..operators.addresses import nearest_addresses
+from ..operators.alarms import consumption_alarms
+from ..operators.erase import is_listed, line_names, path_names
 from ..operators.geocode import PlaceIndex
 from ..operators.medians import medians
 from ..operators.outages import device_outages
 from ..operators.readings import (enumerate_fields, field_profile, outcome_counts, parse_lines, parse_quoted,
                                   with_key_check)
+from ..operators.ranking import descending_ranks
 from ..operators.reconcile import differences
 from ..operators.split import directory_counts, write_split
 from ..operators.upsert import latest_per_key
@@ -44,6 +50,8 @@ DEVICE = "0000000042"
 SPLIT_ROOT = "/landing/split/2014-05-01"
 MAX_KM = 25.0
 AS_OF = datetime.date(2014, 8, 31)
+# The device to erase, as written with and without padding.
+ERASED_DEVICES = ("0000000042", " 0000000042 ")
 
 READING_COLUMNS = ["line_no", "rundate", "icdid", "runtime", "current_used", "deltat",
                    "kw_dt_seer_by_dd_sqft", "lat", "lon"]
@@ -308,14 +316,18 @@ def recover_rejects(spark, data_dir, max_km: float = MAX_KM):
                           *[c for c in STORED_COLUMNS if not c.startswith("src_")])
 
 
+def _readings_with_region(spark, data_dir, max_km: float) -> DataFrame:
+    readings = locate_batch(readings_of(parse_records(telemetry_records(spark, data_dir))),
+                            place_index(spark, data_dir, max_km), region=True)
+    return stored(readings, "regions")
+
+
 def region_day_usage(spark, data_dir, max_km: float = MAX_KM):
     """Devices, total runtime and median consumption per region and day.
 
     Readings without a place in range and places without a region form the NULL region.
     """
-    readings = locate_batch(readings_of(parse_records(telemetry_records(spark, data_dir))),
-                            place_index(spark, data_dir, max_km), region=True)
-    located = stored(readings, "usage")
+    located = _readings_with_region(spark, data_dir, max_km)
     group = ["region", "rundate"]
     totals = located.groupBy(*group).agg(F.count("*").alias("n_devices"),
                                          F.sum(F.col("runtime").cast("decimal(28,0)")).alias("total_runtime"))
@@ -326,15 +338,56 @@ def region_day_usage(spark, data_dir, max_km: float = MAX_KM):
         F.col("current_used").alias("median_current_used"), F.col("kw_dt_seer_by_dd_sqft").alias("median_kw_index"))
 
 
+def device_peer_ranking(spark, data_dir, max_km: float = MAX_KM):
+    """Rank the devices of each region by their median normalised consumption, highest first.
+
+    A device belongs to the region of its latest reading that has one; devices without
+    any are ranked together.  `region_index` is the median over the region's devices.
+    """
+    located = _readings_with_region(spark, data_dir, max_km)
+    kw = F.col("kw_dt_seer_by_dd_sqft")
+    region_day = F.when(F.col("region").isNotNull(), F.col("rundate"))
+    known = located.groupBy("icdid").agg(F.max_by("region", region_day).alias("region"),
+                                         F.count_if(finite(kw)).alias("n_readings"))
+    middles = medians(located, ["icdid"], ["kw_dt_seer_by_dd_sqft"]).withColumnRenamed("kw_dt_seer_by_dd_sqft", "kw_index")
+    devices = stored(known.join(middles, "icdid"), "devices")
+    peers = medians(devices, ["region"], ["kw_index"]).select(F.col("region").alias("_of"), F.col("kw_index").alias("region_index"))
+    ranks = descending_ranks(devices, "region", "kw_index").select(F.col("region").alias("_in"), F.col("kw_index").alias("_value"), "rank")
+    return (devices.join(peers, F.col("region").eqNullSafe(F.col("_of")))
+                   .join(ranks, F.col("region").eqNullSafe(F.col("_in")) & (F.col("kw_index") == F.col("_value")))
+                   .select("icdid", "region", "n_readings", "kw_index", "region_index", "rank"))
+
+
+def fill_missing_addresses(spark, data_dir):
+    """Give stored readings without an address that of the device's nearest day, and update the table.
+
+    Returns every reading that had none, with the address found and the day it comes from.
+    """
+    work = fresh_dir(spark, "addresses")
+    table = table_from_stored(spark, data_dir, f"{work}/table")
+    found = stored(nearest_addresses(table.scan(spark)), "found")
+    table.upsert(found.where(F.col("source_rundate").isNotNull()))
+    return found.select(*S.READING_KEY, "state", "source_rundate")
+
+
 def _keyed_history(spark, data_dir):
     return with_key_check(parse_lines(history(spark, data_dir).select("line_no", "line")))
 
 
-def newest_history_readings(spark, data_dir, max_km: float = MAX_KM):
-    """Located readings of the history, from the last line of each device and day."""
+def _newest_of_history(spark, data_dir):
     readings = _keyed_history(spark, data_dir).where(F.col("reason").isNull()).select(
         *S.READING_KEY, "runtime", "current_used", "deltat", "kw_dt_seer_by_dd_sqft", "lat", "lon", "line_no")
-    located = place_index(spark, data_dir, max_km).nearest(latest_per_key(readings, S.READING_KEY, ["line_no"]))
+    return latest_per_key(readings, S.READING_KEY, ["line_no"])
+
+
+def alarms(spark, data_dir):
+    """Days on which a device consumed far more than in the month before, from the history."""
+    return consumption_alarms(_newest_of_history(spark, data_dir))
+
+
+def newest_history_readings(spark, data_dir, max_km: float = MAX_KM):
+    """Located readings of the history, from the last line of each device and day."""
+    located = place_index(spark, data_dir, max_km).nearest(_newest_of_history(spark, data_dir))
     return located.select(*[c for c in STORED_COLUMNS if not c.startswith("src_")], "line_no")
 
 
@@ -405,3 +458,31 @@ def topic_publish(spark, data_dir):
 
 def topic_publish_keyed(spark, data_dir):
     return _published(spark, data_dir, "topic-keyed", field(split_fields(F.col("line")), S.FIELD_ICDID))
+
+
+# -- erasure --------------------------------------------------------------------
+def tables_without(spark, data_dir, out: str, devices: tuple[str, ...] = ERASED_DEVICES) -> None:
+    """Write the four tables that hold device data to `out`, without the rows that name one of `devices`.
+
+    The tables read are left as they are until the caller has the complete new ones.
+    """
+    listed = list(devices)
+    named = {
+        "history_lines": line_names(F.col("line"), listed),
+        "topic_messages": is_listed(F.col("key"), listed) | line_names(F.col("value"), listed),
+        "device_file_lines": path_names(F.col("path"), listed) | line_names(F.col("line"), listed),
+        "stored_readings": is_listed(F.col("icdid"), listed),
+    }
+    for table, names_one in named.items():
+        read_table(spark, data_dir, table).where(~names_one).write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
+
+
+def erase_device(spark, data_dir, devices: tuple[str, ...] = ERASED_DEVICES):
+    """Remove every row that names one of `devices`; returns rows before and rows removed per table."""
+    out = fresh_dir(spark, "erased")
+    tables_without(spark, data_dir, out, devices)
+    rows = lambda folder, table, name: read_table(spark, folder, table).agg(F.count("*").alias(name))
+    counts = [rows(data_dir, t, "n_rows").crossJoin(rows(out, t, "n_left"))
+              .select(F.lit(t).alias("store"), "n_rows", (F.col("n_rows") - F.col("n_left")).alias("n_removed"))
+              for t in ("history_lines", "topic_messages", "device_file_lines", "stored_readings")]
+    return reduce(DataFrame.unionAll, counts)

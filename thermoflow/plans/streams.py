@@ -18,6 +18,7 @@ from ..sources.topic import TELEMETRY_TOPIC, Topic, read_messages, stream_messag
 from ..streaming.exports import split_exports_stream
 from ..streaming.ingest import Trigger, parse_stream, preview_stream, run_to_end, subscribe_stream, upsert_stream
 from ..streaming.replay import replay_stream, replayed_records
+from ..streaming.status import device_status, outcome_stream, status_stream
 from .jobs import (DAY, MAX_KM, SPLIT_ROOT, day_records, history, place_index, readings_table, table_from_stored,
                    topic_of_table)
 
@@ -69,6 +70,15 @@ def stream_preview(spark: SparkSession, data_dir: str, n: int = 10, trigger: Tri
     return read_output(spark, f"{work}/preview", S.PREVIEW)
 
 
+def live_device_status(spark: SparkSession, data_dir: str, trigger: Trigger = RUN_ONCE) -> DataFrame:
+    """One row per device: records and rejects so far, when it was last heard, and its latest reading."""
+    work = fresh_dir(spark, "status")
+    records = stream_records(spark, topic_of_table(data_dir))
+    run_to_end(outcome_stream(records, f"{work}/outcomes", f"{work}/checkpoint/outcomes", trigger))
+    run_to_end(status_stream(spark, f"{work}/outcomes", f"{work}/status", f"{work}/checkpoint/status", trigger))
+    return device_status(spark, f"{work}/status")
+
+
 def replay_files(spark: SparkSession, data_dir: str, root: str = SPLIT_ROOT, files_per_trigger: int = 200) -> DataFrame:
     """Publish the lines of one day's split files, keyed by device; returns the messages.
 
