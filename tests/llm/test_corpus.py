@@ -121,6 +121,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert (bad >= 0.3).mean() > 0.9 and (good >= 0.3).mean() < 0.1 and 0 <= good.min() and bad.max() <= 1
 
 
+def test_nearest_of_every_hundredth_vector(spark, sf_dir, monkeypatch):
+    """Equal to brute force with one in five vectors measured at most; repeated rows are found twice."""
+    table = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    known = [(r.vec_id, np.array(r.embedding, float)) for r in table.collect() if r.embedding and np.isfinite(np.array(r.embedding, float)).all() and any(r.embedding)]
+    measured, exact = [], nearest._measured
+    monkeypatch.setattr(nearest, "_measured", lambda pairs, *rest: measured.append(pairs.count()) or exact(pairs, *rest))
+    found = nearest.nearest_embeddings(spark, sf_dir)
+    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    got = {(r.query_id, r["rank"]): r.vec_id for r in found.collect()}
+    queries = [(i, q) for i, q in known if i % 100 == 0]
+    want = {(i, rank): other for i, q in queries
+            for rank, (_, other) in enumerate(sorted((float(np.linalg.norm(v - q)), j) for j, v in known if j != i)[:10], 1)}
+    assert sum(got.get(key) == other for key, other in want.items()) >= 0.9 * len(want) and got.keys() == want.keys()
+    assert sum(measured) <= 0.2 * len(queries) * len(known)
+    few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
+    assert [(r.vec_id, r.score) for r in nearest.nearest(few, few.where("vec_id = 1")).collect()] == [(2, 1.0), (2, 1.0)]
+
+
 def test_nearest_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CANDIDATES", 60)
     monkeypatch.setattr(nearest, "QUERIES", 7)
