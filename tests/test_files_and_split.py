@@ -41,6 +41,19 @@ def test_split_by_day_text_keeps_slashes(spark):
     assert got == [("05/01/2014", "1", 1), ("5/1/2014", "1", 1), ("5/1/2014", "2", 1)]
 
 
+def test_written_files_are_counted_without_listing_the_folders(spark):
+    # The ids are made up for the test: each needs escaping in a folder name.
+    ids = ["a/b", "50%", "x=y", " 7 ", "7", "é:*?", 'q"r', "c\td"]
+    lines = [record(i if '"' not in i else '"q""r"', day) for i in ids for day in ("5/1/2014", "5/2/2014", "5/2/2014")]
+    root = fresh_dir(spark, "split-files-test")
+    dirs = {"day_text": "_c0", "device": "_c2"}
+    files = write_split(parse_csv_lines(lines_df(spark, lines)), root, dirs)
+    want = sorted((day, i, n) for i in ids for day, n in (("5/1/2014", 1), ("5/2/2014", 2)))
+    assert sorted(tuple(r) for r in directory_counts(spark, root, list(dirs), files=files).collect()) == want
+    assert sorted(tuple(r) for r in directory_counts(spark, root, list(dirs)).collect()) == want
+    assert len(list_part_files(spark, f"{root}/day_text=5%2F1%2F2014").collect()) == len(ids)
+
+
 def test_csv_records_strip_carriage_return_and_skip_empty_lines(spark):
     got = parse_csv_lines(lines_df(spark, ["a,b\r", "", "x,,\"q,r\"", "RUN_DATE"])).orderBy("line_no").collect()
     assert [(r.line_no, r._c0, r._c1, r._c2) for r in got] == [(1, "a", "b", None), (3, "x", None, "q,r"),
