@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermoflow.operators.split import directory_counts, read_split, write_split
+from thermoflow.plans import jobs
 from thermoflow.session import fresh_dir
 from thermoflow.sources.files import list_part_files, part_file_lines, part_file_sizes, read_part_lines
 from thermoflow.sources.history import parse_csv_lines
@@ -54,6 +55,12 @@ def test_written_files_are_counted_without_listing_the_folders(spark):
     assert len(list_part_files(spark, f"{root}/day_text=5%2F1%2F2014").collect()) == len(ids)
 
 
+def test_split_by_device_counts_a_record_with_a_carriage_return_once(spark):
+    data = fresh_dir(spark, "split-tables")
+    lines_df(spark, [record("7", site="a\rb"), record("7"), record("8")]).write.parquet(f"{data}/history_lines.parquet")
+    assert sorted(tuple(r) for r in jobs.split_by_device(spark, data).collect()) == [("7", 2), ("8", 1)]
+
+
 def test_csv_records_strip_carriage_return_and_skip_empty_lines(spark):
     got = parse_csv_lines(lines_df(spark, ["a,b\r", "", "x,,\"q,r\"", "RUN_DATE"])).orderBy("line_no").collect()
     assert [(r.line_no, r._c0, r._c1, r._c2) for r in got] == [(1, "a", "b", None), (3, "x", None, "q,r"),
