@@ -11,9 +11,10 @@ from thermoflow.operators.geocode import PlaceIndex
 from thermoflow.plans.ingest import locate_batch, parse_records, readings_of
 from thermoflow.plans import jobs, streams
 from thermoflow.plans.jobs import readings_table
-from thermoflow.session import fresh_dir
+from thermoflow.session import folder_size, fresh_dir
 from thermoflow.sources.topic import Topic, publish, read_messages, stream_records
 from thermoflow.operators.split import read_split, write_split
+from thermoflow.streaming import replay
 from thermoflow.streaming.exports import split_exports_stream
 from thermoflow.streaming.ingest import Trigger, parse_stream, preview_stream, run_to_end, upsert_stream
 from thermoflow.streaming.replay import replay_stream, replayed_records
@@ -136,6 +137,17 @@ def test_replay_restart_publishes_each_line_once_in_file_order(spark):
     assert [(m.key, m.value) for m in sent] == [("A", "a1"), ("A", "a2"), ("A", "a3"), ("B", "b1"), ("B", ""), ("C", "c1")]
 
 
+def test_large_folders_are_replayed_in_few_triggers(spark, monkeypatch):
+    monkeypatch.setattr(replay, "MOST_TRIGGERS", 3)
+    work = fresh_dir(spark, "replay-folder-test")
+    write_files(f"{work}/split", {f"device=D{i}/part-00000.csv": [f"{i}a", f"{i}b"] for i in range(9)})
+    topic = Topic(path=f"{work}/topic")
+    replay.replay_folder(spark, f"{work}/split", topic, f"{work}/cp", files_per_trigger=1)
+    assert folder_size(spark, topic.path) == 3
+    assert sorted((m.key, m.value) for m in read_messages(spark, topic).collect()) == \
+        [(f"D{i}", f"{i}{x}") for i in range(9) for x in "ab"]
+
+
 def test_hot_device_is_split_into_ordered_files_and_ids_come_back_unchanged(spark):
     ids = ["7", " 7 ", "a/b", "50%", "x+y%20", "hot"]
     data = [(i, ids[i] if i < 5 else "hot") for i in range(6000)]

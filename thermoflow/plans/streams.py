@@ -17,7 +17,7 @@ from ..sources.files import part_file_lines, device_dir, partition_value, write_
 from ..sources.topic import TELEMETRY_TOPIC, Topic, read_messages, stream_messages, stream_records
 from ..streaming.exports import split_exports_stream
 from ..streaming.ingest import Trigger, parse_stream, preview_stream, run_to_end, subscribe_stream, upsert_stream
-from ..streaming.replay import replay_stream, replayed_records
+from ..streaming.replay import replay_folder, replay_stream, replayed_records
 from ..streaming.status import device_status, outcome_stream, status_stream
 from .jobs import (DAY, MAX_KM, SPLIT_ROOT, day_records, history, place_index, readings_table, table_from_stored,
                    topic_of_table)
@@ -90,7 +90,7 @@ def replay_files(spark: SparkSession, data_dir: str, root: str = SPLIT_ROOT, fil
     device = partition_value(device_dir(F.col("path"), root), "device")
     write_text_files(lines.withColumn("device", device), f"{work}/files", "device", ["path", "line_no"])
     topic = Topic(path=f"{work}/topic")
-    run_to_end(replay_stream(spark, f"{work}/files", topic, f"{work}/checkpoint", files_per_trigger, RUN_ONCE, suffix=".txt"))
+    replay_folder(spark, f"{work}/files", topic, f"{work}/checkpoint", files_per_trigger, suffix=".txt")
     return read_messages(spark, topic).select("key", "value")
 
 
