@@ -14,7 +14,8 @@ from thermoflow.plans.jobs import readings_table
 from thermoflow.session import folder_size, fresh_dir
 from thermoflow.sources.topic import Topic, publish, read_messages, stream_records
 from thermoflow.operators.split import read_split, write_split
-from thermoflow.streaming import replay
+from thermoflow.sources.files import read_part_lines
+from thermoflow.streaming import exports, replay
 from thermoflow.streaming.exports import split_exports_stream
 from thermoflow.streaming.ingest import Trigger, parse_stream, preview_stream, run_to_end, upsert_stream
 from thermoflow.streaming.replay import replay_stream, replayed_records
@@ -202,6 +203,22 @@ def test_export_files_are_split_once_in_any_order(spark):
         assert read_split(spark, f"{work}/split", ["device", "src_file"]).count() == 4
 
 
+def test_repeated_exports_write_the_same_files_however_they_are_read(spark, monkeypatch):
+    monkeypatch.setattr(exports, "RECORDS_PER_PART", 2)
+    work = fresh_dir(spark, "exports-parts-test")
+    write_files(f"{work}/in", {"a.csv": [f"5/{1 + i % 2}/2014,s,7,{i}" for i in range(10)]})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "40"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            run_to_end(split_exports_stream(spark, f"{work}/in", "5/1/2014", f"{work}/split", f"{work}/cp-{size}", trigger=ONCE))
+            back = read_part_lines(spark, f"{work}/split/device=7").orderBy("path", "line_no").collect()
+            assert [r.line.split(",")[3] for r in back] == ["0", "2", "4", "6", "8"]
+            assert len({r.path for r in back}) == 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_arriving_exports_add_up_to_the_split_of_the_day(spark, sf_dir):
     arrived = streams.split_arriving_exports(spark, sf_dir)
     assert {r.src_file for r in arrived.collect()} <= {r.src_file for r in jobs.history(spark, sf_dir).select("src_file").distinct().collect()}

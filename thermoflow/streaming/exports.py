@@ -11,17 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import history as H
 from ..operators.split import write_split
 from ..schemas import TEXT
-from ..sources.files import file_name, located_lines
+from ..sources.files import file_name, located_lines, number_lines
 from ..sources.history import parse_csv_lines
 from ..sources.topic import file_stream
 from .ingest import Trigger, require_checkpoint
 
+# A device's records of one export file are spread over several files by their place among the
+# day's records in it, so that a repeated run writes the same files again.
+RECORDS_PER_PART = 1_000_000
+
 
 def split_exports_stream(spark: SparkSession, exports: str, day: str, root: str, checkpoint: str,
                          files_per_trigger: int = 8, trigger: Trigger = Trigger(),
@@ -35,11 +40,16 @@ def split_exports_stream(spark: SparkSession, exports: str, day: str, root: str,
     lines = located_lines(file_stream(spark, "text", exports, TEXT, lineSep="\n", maxFilesPerTrigger=str(files_per_trigger)))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        place = batch.select(name(F.col("path")).alias("src_file"), "_block",
-                             F.monotonically_increasing_id().alias("_seq"), "line")
-        records = parse_csv_lines(place, keep=("src_file", "_block", "_seq"))
-        kept = H.filter_day(H.drop_header_rows(records), day)
-        write_split(kept, root, {"device": H.DEVICE_COL, "src_file": "src_file"}, order=("_block", "_seq"), mode="overwrite")
+        records = parse_csv_lines(batch, keep=("path", "_block", "line"))
+        kept = (H.filter_day(H.drop_header_rows(records), day).select("path", "_block", "line")
+                .withColumn("_seq", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            numbered = number_lines(kept).select(name(F.col("path")).alias("src_file"), "line_no", "line")
+            part = F.floor((F.col("line_no") - 1) / RECORDS_PER_PART).cast("int")
+            write_split(parse_csv_lines(numbered, keep=("src_file", "line_no")), root,
+                        {"device": H.DEVICE_COL, "src_file": "src_file"}, mode="overwrite", part=part)
+        finally:
+            kept.unpersist()
 
     return trigger.apply(lines.writeStream.foreachBatch(add_batch)
                          .option("checkpointLocation", checkpoint)).start()
