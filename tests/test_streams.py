@@ -20,7 +20,7 @@ from thermoflow.streaming.exports import split_exports_stream
 from thermoflow.streaming.ingest import Trigger, parse_stream, preview_stream, run_to_end, upsert_stream
 from thermoflow.streaming.replay import replay_stream, replayed_records
 
-from .conftest import write_files
+from .conftest import rows_of, write_files
 
 ONCE = Trigger(available_now=True)
 
@@ -174,6 +174,15 @@ def test_hot_device_is_split_into_ordered_files_and_ids_come_back_unchanged(spar
     assert [m.value for m in order] == [m.value for m in hot]
 
 
+def test_history_day_is_chained_in_few_triggers(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(replay, "MOST_TRIGGERS", 2)
+    work = fresh_dir(spark, "chain-test")
+    folder = sf_dir.replace("sf0.01", "sf0.001")
+    table = streams.history_to_table(spark, folder, files_per_trigger=1, work=work)
+    assert folder_size(spark, f"{work}/topic") <= 3
+    assert rows_of(table.collect()) == rows_of(streams.history_to_table(spark, folder, work=work).collect())
+
+
 def test_published_messages_keep_keys_and_order(spark):
     topic = Topic(path=fresh_dir(spark, "publish-test"))
     rows = [(None if i % 5 == 0 else "" if i % 5 == 1 else f"k{i % 4}", str(i), "f", i) for i in range(400)]

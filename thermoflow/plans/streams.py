@@ -17,7 +17,7 @@ from ..sources.files import part_file_lines, device_dir, partition_value, write_
 from ..sources.topic import TELEMETRY_TOPIC, Topic, read_messages, stream_messages, stream_records
 from ..streaming.exports import split_exports_stream
 from ..streaming.ingest import Trigger, parse_stream, preview_stream, run_to_end, subscribe_stream, upsert_stream
-from ..streaming.replay import replay_folder, replay_stream, replayed_records
+from ..streaming.replay import replay_folder, replayed_records
 from ..streaming.status import device_status, outcome_stream, status_stream
 from .jobs import (DAY, MAX_KM, SPLIT_ROOT, day_records, history, place_index, readings_table, table_from_stored,
                    topic_of_table)
@@ -119,7 +119,7 @@ def history_to_table(spark: SparkSession, data_dir: str, day: str = DAY, max_km:
     work = (work or fresh_dir(spark, "history-to-table")).rstrip("/")
     split = written_once(spark, f"{work}/split", lambda path: write_split(day_records(spark, data_dir, day), path, {"device": "_c2"}))
     topic = Topic(path=f"{work}/topic")
-    run_to_end(replay_stream(spark, split, topic, f"{work}/checkpoint/replay", files_per_trigger, RUN_ONCE))
+    replay_folder(spark, split, topic, f"{work}/checkpoint/replay", files_per_trigger)
     table = readings_table(written_once(spark, f"{work}/table", lambda path: table_from_stored(spark, data_dir, path)))
     run_to_end(upsert_stream(replayed_records(stream_messages(spark, topic)), table, f"{work}/checkpoint/ingest",
                              rejects_out=f"{work}/rejects", places=place_index(spark, data_dir, max_km), trigger=RUN_ONCE))
