@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators.split import directory_counts, read_split, write_split
 from thermoflow.plans import jobs
 from thermoflow.session import fresh_dir
-from thermoflow.sources.files import list_part_files, part_file_lines, part_file_sizes, read_part_lines
+from thermoflow.sources.files import count_lines, list_part_files, part_file_lines, part_file_sizes, read_part_lines
 from thermoflow.sources.history import parse_csv_lines
 
 from .conftest import write_files
@@ -55,6 +55,14 @@ def test_written_files_are_counted_without_listing_the_folders(spark):
     assert len(list_part_files(spark, f"{root}/day_text=5%2F1%2F2014").collect()) == len(ids)
 
 
+def test_many_files_are_counted_by_several_tasks(spark):
+    root = fresh_dir(spark, "split-many-test")
+    files = write_split(parse_csv_lines(lines_df(spark, [record(str(i)) for i in range(200)])), root, {"device": "_c2"})
+    counted = count_lines(files).withColumn("task", F.spark_partition_id()).collect()
+    assert len(counted) == 200 and all(r.n == 1 for r in counted)
+    assert len({r.task for r in counted}) > 1
+
+
 def test_split_by_device_counts_a_record_with_a_carriage_return_once(spark):
     data = fresh_dir(spark, "split-tables")
     lines_df(spark, [record("7", site="a\rb"), record("7"), record("8")]).write.parquet(f"{data}/history_lines.parquet")
