@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,19 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in ids}
 
 
+def test_similar_documents_of_one_table_give_fewer_links_than_groups():
+    # 60 sets of 100 hashes, each sharing 95 with the next, and 40 sets with half of their hashes in common.
+    sets = [list(range(5 * i, 5 * i + 100)) for i in range(60)] + [[*range(1000, 1050), *range(2000 + 50 * i, 2050 + 50 * i)] for i in range(40)]
+    rows = pa.RecordBatch.from_pydict({"key": pa.array([0] * 100), "group": pa.array(range(100)), "keys": pa.array([[7] * 24] * 100), "set": pa.array(sets)})
+    batches = minhash._joined_groups(80)(iter([rows.slice(0, 33), rows.slice(33)]))
+    links = [link for batch in batches for link in zip(*(column.to_pylist() for column in batch.columns))]
+    assert len(links) == 59
+    root = list(range(100))
+    for a, b in links:
+        root = [root[a] if r == root[b] else r for r in root]
+    assert len(set(root[:60])) == 1 and len(set(root)) == 41
+
+
 @pytest.mark.parametrize("rows,groups", [([], []), ([(1, "a b"), (1, "a b"), (None, "a b"), (None, None), (3, "A b")],
                                                     [(None, 0, None), (None, 1, None), (1, 1, 1), (1, 1, 1), (3, 1, 1)])])
 def test_near_copies_of_empty_tables_and_repeated_or_missing_ids(spark, rows, groups):

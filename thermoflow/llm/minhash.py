@@ -10,6 +10,7 @@ shingle sets, so every link is exact. Two documents of similarity 0.8 meet with
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ _BYTES = 512
 _SKETCH_MULTIPLIERS = np.random.default_rng(12).integers(1, 1 << 63, _BYTES, dtype=np.uint64) | np.uint64(1)
 _SLACK = 0.07
 _ROWS_AT_ONCE = 64
+_HASHES_AT_ONCE = 1 << 22
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -89,26 +91,22 @@ def _sets(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(full, "id long, set array<long>, sketch binary")
 
 
-def _likely(percent: int):
-    """Pairs of different groups that met in a table and may be similar, each from the first table that both are in."""
+def _promising(percent: int):
+    """The rows that may be similar to a row of another group in their table, where it is the first table that both are in."""
     least = (percent / 100 - _SLACK) * _BYTES
 
-    def pairs_of(table: int, run: np.ndarray) -> tuple[np.ndarray, ...]:
-        i, j = divmod(table, COLLECTION)
-        found = []
+    def mark(run: np.ndarray, marked: np.ndarray) -> None:
         for at in range(0, len(run), _ROWS_AT_ONCE):
             some, others = run[at:at + _ROWS_AT_ONCE], run[at + 1:]
             small, large = np.minimum.outer(some["size"], others["size"]), np.maximum.outer(some["size"], others["size"])
             a, b = np.nonzero((some["group"][:, None] != others["group"]) & (100 * small >= percent * large)
                               & (np.arange(len(some))[:, None] <= np.arange(len(others))))
             for part in np.array_split(np.arange(len(a)), len(a) // 50_000 + 1):
-                x, y = some[a[part]], others[b[part]]
-                same = x["keys"] == y["keys"]
-                first = (same[:, :COLLECTION].argmax(axis=1) == i) & (same[:, COLLECTION:].argmax(axis=1) == j)
+                x, y = a[part], b[part]
+                first = _first_met(int(run["key"][0]), some["keys"][x], others["keys"][y])
                 x, y = x[first], y[first]
-                near = (x["sketch"] == y["sketch"]).sum(axis=1) >= least
-                found.append((x["first"][near], y["first"][near], x["group"][near], y["group"][near]))
-        return tuple(np.concatenate(f) for f in zip(*found))
+                near = (some["sketch"][x] == others["sketch"][y]).sum(axis=1) >= least
+                marked[at + x[near]] = marked[at + 1 + y[near]] = True
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.dtype([("key", "i8"), ("first", "i8"), ("size", "i8"), ("group", "i8"), ("keys", "i8", 2 * COLLECTION), ("sketch", "u1", _BYTES)])
@@ -125,12 +123,64 @@ def _likely(percent: int):
             # The last table's rows may go on in the next batch.
             whole = len(held) if batch is None else int(np.searchsorted(held["key"], held["key"][-1])) if len(held) else 0
             ready, held = held[:whole], held[whole:]
-            for run in np.split(ready, np.flatnonzero(np.diff(ready["key"])) + 1) if len(ready) else []:
-                if len(run) > 1:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs_of(int(run["key"][0]) & 255, run))), ["a", "b", "of_a", "of_b"])
+            marked = np.zeros(len(ready), bool)
+            cuts = [0, *(np.flatnonzero(np.diff(ready["key"])) + 1).tolist(), len(ready)]
+            for start, end in pairwise(cuts):
+                if end - start > 1:
+                    mark(ready[start:end], marked[start:end])
+            found = ready[marked]
+            yield pa.RecordBatch.from_arrays([*(pa.array(found[name]) for name in ("key", "first", "group")), pa.array(list(found["keys"]), pa.list_(pa.int64()))],
+                                             ["key", "first", "group", "keys"])
     return rows
 
 
+def _first_met(key: int, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether the table of `key` is the first in which rows with these keys meet."""
+    i, j = divmod(key & 255, COLLECTION)
+    same = some == others
+    return (same[..., :COLLECTION].argmax(axis=-1) == i) & (same[..., COLLECTION:].argmax(axis=-1) == j)
+
+
+def _joined_groups(percent: int):
+    """Links (a, b) between the groups of each table that have similar shingle sets, fewer than the table has groups."""
+    def join(table: pa.Table) -> Iterator[tuple[int, int]]:
+        group, keys = table["group"].to_numpy().copy(), table["keys"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        sets = table["set"].combine_chunks()
+        size = sets.value_lengths().to_numpy().astype(np.int64)
+        start = np.cumsum(size) - size
+        hashes, places = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        member = np.zeros(len(hashes), bool)
+        for a in range(len(group) - 1):
+            b = a + 1 + np.flatnonzero((group[a + 1:] != group[a]) & (100 * np.minimum(size[a + 1:], size[a]) >= percent * np.maximum(size[a + 1:], size[a])))
+            b = b[_first_met(table["key"][0].as_py(), keys[a], keys[b])]
+            member[places[start[a]:start[a] + size[a]]] = True
+            for some in np.split(b, np.flatnonzero(np.diff(np.cumsum(size[b]) // _HASHES_AT_ONCE)) + 1) if len(b) else []:
+                ends = np.cumsum(size[some])
+                both = np.add.reduceat(member[places[np.repeat(start[some] - ends + size[some], size[some]) + np.arange(ends[-1])]], ends - size[some], dtype=np.int64)
+                for other in np.unique(group[some[100 * both >= percent * (size[a] + size[some] - both)]]):
+                    if other != group[a]:
+                        yield int(group[a]), int(other)
+                        group[group == other] = group[a]
+            member[places[start[a]:start[a] + size[a]]] = False
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in _then_none(batches):
+            keys = batch.column("key").to_numpy() if batch is not None else np.zeros(0, np.int64)
+            found = []
+            if held and (batch is None or len(keys) and keys[0] != held[0].column("key")[0].as_py()):
+                found += join(pa.Table.from_batches(held))
+                held = []
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]):
+                if start and held:
+                    found += join(pa.Table.from_batches(held))
+                    held = []
+                if end > start:
+                    held.append(batch.slice(start, end - start))
+            yield pa.RecordBatch.from_arrays([pa.array([link[side] for link in found], pa.int64()) for side in (0, 1)], ["a", "b"])
+    return links
+
+
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None
@@ -184,15 +234,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         if turn < _SINGLE_ROUNDS:
             pairs = rows.join(tables, "key").where("group <> other.group").select(F.col("first").alias("a"), "size", "other")
             pairs = pairs.where(_may_match("size", "other.size", percent)).groupBy("a").agg(F.min("other.first").alias("b"))
+            found = _links(pairs, sets, percent)
         else:
             left = rows.join(tables.select("key"), "key").join(distinct.select("first", "keys"), "first")
             left = left.join(sets.groupBy(F.col("id").alias("first")).agg(F.first("sketch").alias("sketch")), "first")
-            pairs = (left.select("key", "first", "size", "group", "keys", "sketch").repartition("key").sortWithinPartitions("key")
-                         .mapInArrow(_likely(percent), "a long, b long, of_a long, of_b long"))
-        found = _links(pairs, sets, percent)
-        if turn == _SINGLE_ROUNDS:
-            # One link between two groups says as much as many.
-            found = found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+            likely = (left.select("key", "first", "size", "group", "keys", "sketch").repartition("key").sortWithinPartitions("key")
+                          .mapInArrow(_promising(percent), "key long, first long, group long, keys array<long>"))
+            whole = stored(likely, "likely").join(sets.select(F.col("id").alias("first"), "set"), "first")
+            found = (whole.select("key", "group", "keys", "set").repartition("key").sortWithinPartitions("key")
+                          .mapInArrow(_joined_groups(percent), "a long, b long").distinct())
         found = stored(found, "near-links")
         near = found if near is None else near.unionAll(found)
     grouped = components(near.unionAll(links))
