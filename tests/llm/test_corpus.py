@@ -32,6 +32,35 @@ def test_ids_equal_the_tokenizers():
         assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], text
 
 
+def test_new_words_reach_the_tokenizer_once_and_together():
+    found = tokens.WordEncoder(tokens.default_tokenizer())
+    library, texts = found._tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, given, **options):
+            texts.extend(given)
+            return library.encode_batch_fast(given, **options)
+
+    found._tokenizer = Watched()
+    text = " ".join(f"{a}{b}{c}en" for a in "bdfgklmnpr" for b in "aeiouäöüyé" for c in "bdfgklmnpr")
+    for _ in range(2):
+        assert [ids.tolist() for ids in found.encode(packing.pa.array([text]), 1)] == [[*library.encode(text, add_special_tokens=False).ids, 1]]
+    assert len(texts) <= 20
+
+
+@pytest.mark.parametrize("own_stop", [True, False])
+def test_ids_do_not_depend_on_the_bounds_of_memory(monkeypatch, own_stop):
+    for name, value in {"_CHARS_AT_ONCE": 60, "_WORDS_AT_ONCE": 4, "_WORDS_TOGETHER": 3, "_STEM_BYTES_KEPT": 100}.items():
+        monkeypatch.setattr(tokens, name, value)
+    found = tokens.WordEncoder(tokens.default_tokenizer())
+    library = found._tokenizer
+    if not own_stop:
+        found._stop = None
+    texts = ["", None, *ODD, "İstanbul Straße, क़लम", "one two three. four five six seven", None, "one two"]
+    assert [ids.tolist() for ids in found.encode(packing.pa.array(texts), 1)] == [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    assert [ids.tolist() for ids in found.encode(packing.pa.array(["", None]), 1)] == [[1], [1]]
+
+
 def test_values_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1, 7], np.uint32)
     for n in range(len(values) + 1):

@@ -16,6 +16,8 @@ from .tokens import default_tokenizer, encoder
 
 #: For each control byte, the bytes that its four values take (two bits each: 0 for one byte, 3 for four).
 _SIZES = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], np.uint8)
+#: The bits of a value that takes so many bytes.
+_MASKS = np.array([(1 << 8 * size) - 1 for size in range(5)], "<u4")
 
 
 def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -31,9 +33,9 @@ def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
 def unpack_values(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The `n` values that `pack_values` coded."""
     size = _SIZES[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    out = np.zeros((n, 4), np.uint8)
-    out[np.arange(4) < size[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").reshape(-1)
+    start = np.cumsum(size, dtype=np.int64) - size
+    from_each_byte = np.ndarray(len(data), "<u4", data + bytes(3), strides=(1,))
+    return from_each_byte.take(start) & _MASKS.take(size)
 
 
 def write_token_file(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None, end: int = 1) -> None:
@@ -49,8 +51,11 @@ def write_token_file(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = list(encoder(tokenizer).encode(batch.column(1), end))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in map(_narrow, ids)], pa.binary()), pa.array([len(x) for x in ids], pa.int64())], ["id", "ids", "n"])
+            found, sizes = [], []
+            for ids in encoder(tokenizer).encode(batch.column(1), end):
+                found.append(_narrow(ids).tobytes())
+                sizes.append(len(ids))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), pa.array(sizes, pa.int64())], ["id", "ids", "n"])
 
     encoded = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).mapInArrow(encode, "id long, ids binary, n long"), "ids")
     counts = encoded.select("ids", "n").mapInArrow(_count_ids, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
